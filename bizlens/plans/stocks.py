@@ -230,3 +230,72 @@ SELECT symbol, date, adjusted, lag_1, diff_1, pct_diff_1,
        1 + sum(pct_diff_1) OVER (PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING) AS growth, roll_avg
 FROM d
 """
+
+PERIOD_RETURNS_SQL = """
+WITH p AS (SELECT DISTINCT symbol, date, adjusted FROM stock_prices WHERE adjusted IS NOT NULL),
+d AS (SELECT *, lag(adjusted) OVER (PARTITION BY symbol ORDER BY date) AS lg FROM p),
+t AS (SELECT d.*, k.period_type, CAST(date_trunc(k.period_type, date) AS DATE) AS period_start
+      FROM d, (VALUES ('month'), ('quarter'), ('year')) k(period_type)),
+a AS (SELECT symbol, period_type, period_start,
+             coalesce(sum(CASE WHEN lg IS NOT NULL AND lg <> 0 THEN (adjusted - lg) / lg END), 0) AS return_sum,
+             count(lg) AS n_days, arg_max(adjusted, date) AS last_p, arg_min(adjusted, date) AS first_p
+      FROM t GROUP BY ALL)
+SELECT symbol, period_type, period_start, return_sum, n_days,
+       last_p / coalesce(lag(last_p) OVER (PARTITION BY symbol, period_type ORDER BY period_start), first_p) - 1
+         AS period_return
+FROM a
+"""
+
+ROLLING_BANDS_SQL = """
+WITH p AS (SELECT DISTINCT symbol, date, adjusted FROM stock_prices WHERE adjusted IS NOT NULL),
+r AS (SELECT symbol, date, adjusted,
+             count(*) OVER w AS n, avg(adjusted) OVER w AS m, stddev_samp(adjusted) OVER w AS s
+      FROM p WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW))
+SELECT symbol, date, adjusted, CASE WHEN n = 28 THEN m END AS roll_mean, CASE WHEN n = 28 THEN s END AS roll_sd,
+       CASE WHEN n = 28 THEN m + 2 * s END AS hi_95, CASE WHEN n = 28 THEN m - 2 * s END AS lo_95
+FROM r
+"""
+
+RETURN_CORRELATION_MATRIX_SQL = f"""
+WITH r AS ({STOCK_RETURNS_SQL}),
+x AS (SELECT symbol, date, pct_diff_1 FROM r WHERE pct_diff_1 IS NOT NULL),
+j AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.pct_diff_1 AS xa, b.pct_diff_1 AS xb
+      FROM x a JOIN x b ON a.date = b.date AND a.symbol < b.symbol)
+SELECT symbol_a, symbol_b, count(*) AS n_days,
+       CASE WHEN count(*) >= 2 AND var_samp(xa) > 0 AND var_samp(xb) > 0
+            THEN covar_samp(xa, xb) / sqrt(var_samp(xa) * var_samp(xb)) END AS correlation,
+       CASE WHEN count(*) >= 2 THEN covar_samp(xa, xb) END AS covariance
+FROM j GROUP BY symbol_a, symbol_b
+"""
+
+PAIR_PORTFOLIO_RISK_SQL = f"""
+WITH pr AS ({PERIOD_RETURNS_SQL}),
+y AS (SELECT symbol, year(period_start) AS yr, period_return FROM pr WHERE period_type = 'year'),
+s AS (SELECT symbol, avg(period_return) AS mu, var_samp(period_return) AS v FROM y GROUP BY symbol),
+c AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b,
+             CASE WHEN count(*) >= 2 THEN covar_samp(a.period_return, b.period_return) END AS cov
+      FROM y a JOIN y b ON a.yr = b.yr AND a.symbol < b.symbol GROUP BY ALL),
+w AS (SELECT * FROM (VALUES (0.25), (0.5), (0.75)) t(weight_a)),
+f AS (SELECT c.symbol_a, c.symbol_b, w.weight_a,
+             w.weight_a * sa.mu + (1 - w.weight_a) * sb.mu AS exp_return,
+             w.weight_a ^ 2 * sa.v + (1 - w.weight_a) ^ 2 * sb.v + 2 * w.weight_a * (1 - w.weight_a) * c.cov AS variance
+      FROM c JOIN s sa ON sa.symbol = c.symbol_a JOIN s sb ON sb.symbol = c.symbol_b, w)
+SELECT *, sqrt(variance) AS sd, CASE WHEN sqrt(variance) > 0 THEN exp_return / sqrt(variance) END AS sharpe FROM f
+"""
+
+ROLLING_MARKET_CORRELATION_SQL = f"""
+WITH r AS ({STOCK_RETURNS_SQL}),
+m AS (SELECT date, avg(pct_diff_1) AS market FROM r GROUP BY date),
+j AS (SELECT r.symbol, r.date, r.pct_diff_1, m.market FROM r JOIN m USING (date)),
+w AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn,
+             covar_samp(pct_diff_1, market) OVER f AS c, stddev_samp(pct_diff_1) OVER f AS sx,
+             stddev_samp(market) OVER f AS sy,
+             covar_samp(pct_diff_1, market) OVER (PARTITION BY symbol) AS c2,
+             stddev_samp(pct_diff_1) OVER (PARTITION BY symbol) AS sx2,
+             stddev_samp(market) OVER (PARTITION BY symbol) AS sy2
+      FROM j WINDOW f AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT symbol, date, pct_diff_1, market,
+       CASE WHEN rn >= 30 AND sx > 0 AND sy > 0 THEN c / (sx * sy) END AS rolling_corr,
+       CASE WHEN sx2 > 0 AND sy2 > 0 THEN c2 / (sx2 * sy2) END AS static_corr
+FROM w
+"""

@@ -1,7 +1,34 @@
+import numpy as np
+import pytest
 from conftest import assert_same_rows, duck
 
 from bizlens.plans import stocks
 
 
-def test_stock_returns_match_reference(spark, mid_dir):
-    assert_same_rows(stocks.stock_returns(spark, mid_dir), duck(mid_dir, stocks.STOCK_RETURNS_SQL))
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (stocks.stock_returns, stocks.STOCK_RETURNS_SQL),
+        (stocks.period_returns, stocks.PERIOD_RETURNS_SQL),
+        (stocks.rolling_bands, stocks.ROLLING_BANDS_SQL),
+        (stocks.rolling_market_correlation, stocks.ROLLING_MARKET_CORRELATION_SQL),
+        (stocks.return_correlation_matrix, stocks.RETURN_CORRELATION_MATRIX_SQL),
+        (stocks.pair_portfolio_risk, stocks.PAIR_PORTFOLIO_RISK_SQL),
+    ],
+)
+def test_stock_reports_match_reference(spark, mid_dir, job, sql):
+    assert_same_rows(job(spark, mid_dir), duck(mid_dir, sql), rel=1e-6, abs_tol=1e-7)
+
+
+def test_odd_rows_handled(spark, odd_dir):
+    assert_same_rows(stocks.stock_returns(spark, odd_dir), duck(odd_dir, stocks.STOCK_RETURNS_SQL))
+
+
+def test_frontier_weights_are_long_only_and_sum_to_one(spark, mid_dir):
+    got = stocks.efficient_frontier(spark, mid_dir).toPandas()
+    assert (got.weight >= -1e-9).all()
+    sums = got.groupby("target_return").weight.sum()
+    assert np.allclose(sums, 1.0)
+    # Portfolio return meets its target where the target is attainable.
+    per = got.groupby("target_return").exp_return.first()
+    assert np.allclose(per.index, per.values, atol=1e-6)
