@@ -29,14 +29,16 @@ def running_totals(
     order_cols: list,
     weights: dict,
     partitions: int | None = None,
+    how: str = "sum",
 ) -> DataFrame:
     """Add one running sum per entry of ``weights`` (output name -> column).
 
     Each output is the sum of its weight over all rows up to and including
     this one in the global order. ``order_cols`` must order rows totally
     (add a tie-breaker). A weight of ``None`` counts rows, giving the
-    1-based global position.
+    1-based global position. ``how="max"`` gives running maxima instead.
     """
+    agg = F.max if how == "max" else F.sum
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,16 +53,20 @@ def running_totals(
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    totals = staged.groupBy("_part").agg(*[F.sum(t).alias(t + "_tot") for t in tmp.values()])
+    totals = staged.groupBy("_part").agg(*[agg(t).alias(t + "_tot") for t in tmp.values()])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_part",
-        *[F.coalesce(F.sum(t + "_tot").over(before), F.lit(0)).alias(t + "_off") for t in tmp.values()],
+        *[agg(t + "_tot").over(before).alias(t + "_off") for t in tmp.values()],
     )
     local = Window.partitionBy("_part").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
     result = staged.join(F.broadcast(offsets), "_part")
     for out, t in tmp.items():
-        result = result.withColumn(out, F.col(t + "_off") + F.sum(t).over(local))
+        inside = agg(t).over(local)
+        if how == "max":
+            result = result.withColumn(out, F.greatest(F.col(t + "_off"), inside))
+        else:
+            result = result.withColumn(out, F.coalesce(F.col(t + "_off"), F.lit(0)) + inside)
     return result.drop("_part", *tmp.values(), *[t + "_off" for t in tmp.values()])
 
 
