@@ -9,6 +9,7 @@ with a single ``transform``, so each report is one distributed job.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from bizlens.operators.ordering import running_totals
 from bizlens.plans.churn import CATEGORICAL, NUMERIC, fold_frame, load_subscribers, split_frame
 from bizlens.plans.churn_recipe import ChurnRecipe
-from bizlens.session import work_path
+from bizlens.session import run_path, work_path
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +48,13 @@ def churn_pipeline(family: str = "logistic", seed: int = 11) -> Pipeline:
         "logistic": LogisticRegression(maxIter=100, regParam=0.001),
         "decision_tree": DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=20, seed=seed),
         "random_forest": RandomForestClassifier(numTrees=60, maxDepth=6, seed=seed),
-        "boosted_trees": GBTClassifier(maxIter=40, maxDepth=3, stepSize=0.1, seed=seed),
+        "boosted_trees": GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.15, seed=seed),
         "neural_net": None,
     }
     clf = classifiers[family]
     if clf is None:
         n_in = len(NUMERIC) + 1 + sum(1 for _ in CATEGORICAL) * 2
-        clf = MultilayerPerceptronClassifier(layers=[n_in, 8, 2], maxIter=200, seed=seed)
+        clf = MultilayerPerceptronClassifier(layers=[n_in, 8, 2], maxIter=100, seed=seed)
     return Pipeline(stages=[ChurnRecipe(), clf])
 
 
@@ -153,26 +154,33 @@ def churn_batch_scoring(spark: SparkSession, data_dir: str, path: str | None = N
 FAMILIES = ["logistic", "decision_tree", "random_forest", "boosted_trees", "neural_net"]
 
 
-def out_of_fold(spark: SparkSession, data_dir: str, families=FAMILIES, k: int = 5) -> DataFrame:
-    """Out-of-fold churn probabilities: (family, fold, customer_id, label, p)."""
+def out_of_fold(spark: SparkSession, data_dir: str, families=FAMILIES, k: int = 5, parallelism: int = 5) -> DataFrame:
+    """Out-of-fold churn probabilities: (family, fold, customer_id, label, p).
+
+    The family x fold fits are independent Spark jobs submitted from a small
+    thread pool (as ``CrossValidator(parallelism=...)`` does), so the cluster
+    runs several fits at once; the scored folds are written once and read back.
+    """
     subs = labelled(fold_frame(load_subscribers(spark, data_dir))).cache()
-    parts = []
-    for fam in families:
-        for fold in range(1, k + 1):
-            model = fit_pipeline(fam, subs.where(F.col("fold") != fold))
-            scored = model.transform(subs.where(F.col("fold") == fold)).select(
-                F.lit(fam).alias("family"), F.lit(fold).alias("fold"), "customer_id", "label", probability().alias("p")
-            )
-            parts.append(scored.checkpoint(eager=True))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    target = run_path(spark, "churn_out_of_fold")
+
+    def one(task):
+        fam, fold = task
+        model = fit_pipeline(fam, subs.where(F.col("fold") != fold))
+        scored = model.transform(subs.where(F.col("fold") == fold)).select(
+            F.lit(fam).alias("family"), F.lit(fold).alias("fold"), "customer_id", "label", probability().alias("p")
+        )
+        scored.write.mode("overwrite").parquet(f"{target}/family={fam}/fold={fold}")
+
+    tasks = [(fam, fold) for fam in families for fold in range(1, k + 1)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(one, tasks))
+    return spark.read.parquet(target).select("family", F.col("fold").cast("int").alias("fold"), "customer_id", "label", "p")
 
 
-def churn_model_leaderboard(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def churn_model_leaderboard(spark: SparkSession, data_dir: str, path: str | None = None, oof: DataFrame | None = None) -> DataFrame:
     """Fold AUC and mean AUC of five model families on shared stratified folds; best refitted and saved."""
-    oof = out_of_fold(spark, data_dir).cache()
+    oof = (oof if oof is not None else out_of_fold(spark, data_dir)).cache()
     board = auc_by(oof, ["family", "fold"])
     board = board.withColumn("mean_auc", F.avg("auc").over(Window.partitionBy("family"))).cache()
     best = board.orderBy(F.col("mean_auc").desc(), "family").first()["family"]
@@ -181,13 +189,13 @@ def churn_model_leaderboard(spark: SparkSession, data_dir: str, path: str | None
     return board.select("family", F.col("fold").cast("int").alias("fold"), "auc", "mean_auc")
 
 
-def churn_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_stacked_ensemble(spark: SparkSession, data_dir: str, oof: DataFrame | None = None) -> DataFrame:
     """Logistic meta-model on out-of-fold family predictions, itself scored out of fold.
 
     Returns one row per customer with each family's out-of-fold probability,
     the stacked probability and the fixed-weight blend (equal weights).
     """
-    oof = out_of_fold(spark, data_dir)
+    oof = oof if oof is not None else out_of_fold(spark, data_dir)
     wide = oof.groupBy("customer_id", "fold", "label").pivot("family", FAMILIES).agg(F.first("p"))
     vec = VectorAssembler(inputCols=FAMILIES, outputCol="features").transform(wide).cache()
     parts = []

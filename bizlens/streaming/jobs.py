@@ -169,7 +169,7 @@ def loan_current_state_upsert(spark: SparkSession, data_dir: str, output: str |
         if version in done:
             continue
         rows = history.where(F.col("monthly_reporting_period") == F.lit(month))
-        merged = merge_loan_month(state.latest(), rows).checkpoint(eager=True)
+        merged = merge_loan_month(state.latest(), rows)
         state.commit(merged, version)
     cur = state.latest()
     return cur.select(
