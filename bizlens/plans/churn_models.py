@@ -11,6 +11,8 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -311,3 +313,60 @@ def churn_feature_recipe(spark: SparkSession, data_dir: str, path: str | None =
     recipe = ChurnRecipe().fit(subs.where(F.col("split") == "train"))
     recipe.write().overwrite().save(path or model_path(spark, "churn_recipe"))
     return recipe.long_features(subs.where(F.col("split") == "test"))
+
+
+def churn_lime_explanations(
+    spark: SparkSession, data_dir: str, n_cases: int = 20, samples: int = 300, kernel_width: float = 0.75,
+    seed: int = 17, path: str | None = None,
+) -> DataFrame:
+    """Local weighted linear surrogates of the saved churn model for 20 test customers.
+
+    For each case, ``samples`` perturbed rows keep each attribute with
+    probability one half and otherwise take it from a hash-drawn training
+    customer. Each row is scored once; a weighted ridge regression of the
+    prediction on the 'attribute kept' indicators (weights
+    exp(-d^2 / width^2), d = share of attributes changed) is fitted per case
+    in ``applyInPandas``. Output: one row per (case, attribute) with the
+    surrogate weight, plus the intercept, weighted R^2 and the case's own
+    prediction.
+    """
+    model = load_or_train(spark, data_dir, path)
+    subs = split_frame(load_subscribers(spark, data_dir)).cache()
+    train = running_totals(subs.where(F.col("split") == "train").withColumn("_h", F.md5("customer_id")), ["_h"], {"_pos": None}).cache()
+    n_train = train.count()
+    cases = subs.where(F.col("split") == "test").orderBy(F.md5("customer_id")).limit(n_cases)
+    draws = cases.select(F.col("customer_id").alias("case_id"), *ATTRIBUTES, F.explode(F.sequence(F.lit(0), F.lit(samples))).alias("s"))
+
+    def u(tag, *parts):
+        key = F.concat_ws(":", F.lit(str(seed)), F.lit(tag), *parts)
+        return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / 4294967296.0
+
+    draws = draws.withColumn("_pos", (F.floor(u("donor", "case_id", F.col("s").cast("string")) * n_train) + 1).cast("long"))
+    donors = train.select("_pos", *[F.col(a).alias(f"_d_{a}") for a in ATTRIBUTES])
+    ex = draws.join(donors, "_pos")
+    for a in ATTRIBUTES:
+        keep = (F.col("s") == 0) | (u("keep", "case_id", F.col("s").cast("string"), F.lit(a)) < 0.5)
+        ex = ex.withColumn(f"k_{a}", keep.cast("double")).withColumn(a, F.when(keep, F.col(a)).otherwise(F.col(f"_d_{a}")))
+    ex = ex.drop(*[f"_d_{a}" for a in ATTRIBUTES])
+    scored = model.transform(ex.withColumn("customer_id", F.col("case_id"))).select(
+        "case_id", "s", *[f"k_{a}" for a in ATTRIBUTES], probability().alias("p")
+    )
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        z = pdf[[f"k_{a}" for a in ATTRIBUTES]].to_numpy(float)
+        y = pdf["p"].to_numpy(float)
+        dist = 1.0 - z.mean(axis=1)
+        w = np.exp(-(dist**2) / kernel_width**2)
+        X = np.column_stack([np.ones(len(z)), z])
+        ridge = np.eye(X.shape[1]) * 1e-3
+        ridge[0, 0] = 0.0
+        beta = np.linalg.solve(X.T @ (X * w[:, None]) + ridge, X.T @ (w * y))
+        fitted = X @ beta
+        ybar = (w * y).sum() / w.sum()
+        r2 = 1 - (w * (y - fitted) ** 2).sum() / max((w * (y - ybar) ** 2).sum(), 1e-300)
+        own = float(pdf.loc[pdf["s"] == 0, "p"].iloc[0])
+        return pd.DataFrame({"customer_id": pdf["case_id"].iloc[0], "feature": ATTRIBUTES, "weight": beta[1:],
+                             "intercept": beta[0], "r_squared": r2, "prediction": own})
+
+    schema = "customer_id string, feature string, weight double, intercept double, r_squared double, prediction double"
+    return scored.groupBy("case_id").applyInPandas(fit, schema)

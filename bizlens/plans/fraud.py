@@ -206,3 +206,35 @@ auc AS (SELECT (sum(CASE WHEN class = 1 THEN r END) - count(CASE WHEN class = 1
                / (count(CASE WHEN class = 1 THEN 1 END) * count(CASE WHEN class <> 1 THEN 1 END)) AS roc_auc FROM rk)
 SELECT threshold, tp, fp, tpr, fpr, precision, roc_auc, pr_auc FROM d, auc, pr
 """
+
+
+def smote(payments: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
+    """All input rows plus one synthetic fraud per fraud, between it and one of its k nearest frauds.
+
+    The neighbour (one of the k) and the interpolation point are drawn from
+    seeded hashes of the row key, so the output is reproducible.
+    """
+    from bizlens.operators.neighbours import nearest_neighbours_blocked
+
+    cols = payments.columns
+    num = ["time", *FEATURES]
+    occ = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+    keyed = payments.withColumn("_occ", occ).withColumn("_key", F.xxhash64(F.lit(seed), *cols, F.col("_occ")).cast("string"))
+    frauds = keyed.where(F.col("class") == 1).cache()
+    nn = nearest_neighbours_blocked(frauds, "_key", FEATURES, k)
+    found = nn.groupBy("_key").agg(F.max("position").alias("_m"))
+    pick = frauds.join(found, "_key").select(
+        "_key", (F.pmod(F.xxhash64(F.lit(seed + 1), "_key"), F.col("_m")) + 1).cast("int").alias("position"),
+        (F.pmod(F.xxhash64(F.lit(seed + 2), "_key"), F.lit(1_000_000)) / 1_000_000.0).alias("_u"),
+    )
+    chosen = nn.join(pick, ["_key", "position"])
+    nb = frauds.select(F.col("_key").alias("neighbour_id"), *[F.col(c).alias(f"_n_{c}") for c in num])
+    syn = frauds.join(chosen, "_key").join(nb, "neighbour_id").select(
+        *[(F.col(c) + F.col("_u") * (F.col(f"_n_{c}") - F.col(c))).alias(c) for c in num], F.col("class")
+    ).select(*cols).withColumn("synthetic", F.lit(True))
+    return payments.withColumn("synthetic", F.lit(False)).unionByName(syn)
+
+
+def fraud_smote_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments plus synthetic frauds interpolated towards one of each fraud's five nearest frauds."""
+    return smote(load_payments(spark, data_dir))

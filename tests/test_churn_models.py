@@ -74,3 +74,10 @@ def test_recipe_learns_on_train_only(spark, mid_dir, tmp_path):
     assert math.isclose(row.value.iloc[0], (x - filled.mean()) / filled.std(), rel_tol=1e-9)
     levels = sorted(train.contract.dropna().unique())
     assert f"contract={levels[0]}" not in set(long.feature)
+
+
+def test_lime_surrogates(spark, mid_dir, model_path):
+    got = churn_models.churn_lime_explanations(spark, mid_dir, n_cases=5, samples=200, path=model_path).toPandas()
+    assert got.customer_id.nunique() == 5
+    assert (got.groupby("customer_id").size() == len(churn_models.ATTRIBUTES)).all()
+    assert got.prediction.between(0, 1).all()

@@ -40,3 +40,28 @@ def test_reconstruction_error_matches_numpy(spark, mid_dir):
     zz = z.to_numpy()
     err = (zz**2).sum(axis=1) - ((zz @ top) ** 2).sum(axis=1)
     assert np.allclose(np.sort(got.reconstruction_error), np.sort(err), rtol=1e-6, atol=1e-8)
+
+
+def test_smote_rows_lie_between_frauds(spark, small_dir):
+    out = fraud.fraud_smote_oversampling(spark, small_dir).toPandas()
+    raw = duck(small_dir, "SELECT * FROM card_transactions")
+    frauds = raw[raw["class"] == 1]
+    syn = out[out.synthetic]
+    assert len(syn) == (len(frauds) if len(frauds) > 1 else 0)
+    if len(syn):
+        lo, hi = frauds[fraud.FEATURES].min(), frauds[fraud.FEATURES].max()
+        assert ((syn[fraud.FEATURES] >= lo - 1e-9) & (syn[fraud.FEATURES] <= hi + 1e-9)).all().all()
+
+
+def test_blocked_neighbours_brute_force(spark):
+    from bizlens.operators.neighbours import nearest_neighbours_blocked
+
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(300, 6))
+    df = spark.createDataFrame([(f"p{i:03d}", *map(float, x)) for i, x in enumerate(X)], "id string, " + ", ".join(f"f{j} double" for j in range(6)))
+    got = nearest_neighbours_blocked(df, "id", [f"f{j}" for j in range(6)], 3, block_rows=64).toPandas()
+    for i in range(0, 300, 37):
+        d = np.sqrt(((X - X[i]) ** 2).sum(axis=1))
+        d[i] = np.inf
+        want = [f"p{j:03d}" for j in np.argsort(d, kind="stable")[:3]]
+        assert list(got[got.id == f"p{i:03d}"].sort_values("position").neighbour_id) == want
