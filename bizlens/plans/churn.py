@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType
 from bizlens.functions.distributions import chi2_sf
 from bizlens.operators.quantiles import exact_quantiles, group_positions
 from bizlens.sources import distinct_rows, read_table
+from bizlens.session import ship_package
 
 # Categorical subscriber attributes, in table order.
 CATEGORICAL = [
@@ -135,6 +136,7 @@ def _chi2_tail(stat: pd.Series, df: pd.Series) -> pd.Series:
 
 def information_value(subs: DataFrame) -> DataFrame:
     """Weight of evidence, information value, chi-square and Cramer's V per attribute level."""
+    ship_package(subs.sparkSession)
     long = _levels_long(subs, CATEGORICAL)
     per = long.groupBy("feature", "level").agg(
         F.sum("y").cast("bigint").alias("events"), F.sum(1 - F.col("y")).cast("bigint").alias("non_events")

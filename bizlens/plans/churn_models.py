@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from bizlens.operators.ordering import running_totals
 from bizlens.plans.churn import CATEGORICAL, NUMERIC, fold_frame, load_subscribers, split_frame
 from bizlens.plans.churn_recipe import ChurnRecipe
-from bizlens.session import run_path, work_path
+from bizlens.session import run_path, ship_package, work_path
 
 log = logging.getLogger(__name__)
 
@@ -330,6 +330,7 @@ def churn_lime_explanations(
     surrogate weight, plus the intercept, weighted R^2 and the case's own
     prediction.
     """
+    ship_package(spark)
     model = load_or_train(spark, data_dir, path)
     subs = split_frame(load_subscribers(spark, data_dir)).cache()
     train = running_totals(subs.where(F.col("split") == "train").withColumn("_h", F.md5("customer_id")), ["_h"], {"_pos": None}).cache()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators.ordering import running_totals
 from bizlens.sources import read_table
+from bizlens.session import ship_package
 
 # Stop words removed from the token table.
 STOP_WORDS = [
@@ -154,6 +155,7 @@ def _fisher_batches(batches):
 
 
 def keyword_screen(tok: DataFrame, essays: DataFrame, min_docs: int = 50) -> DataFrame:
+    ship_package(tok.sparkSession)
     docs = essays.where(F.col("essays").isNotNull())
     sizes = docs.agg(F.count_if(F.col("class") == "stem").alias("_ns"), F.count_if(F.col("class") != "stem").alias("_no"))
     per = tok.groupBy("token").agg(

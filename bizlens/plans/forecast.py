@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.plans.sales import SERIES, gap_fill, indexed_series, load_sales
-from bizlens.session import run_path
+from bizlens.session import run_path, ship_package
 
 HORIZON = 13
 
@@ -136,6 +136,7 @@ def _smooth_series(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def sales_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series exponential smoothing (level, trend, 52-week season) chosen by one-step error."""
+    ship_package(spark)
     filled = gap_fill(load_sales(spark, data_dir)).select(*SERIES, "week_date", "filled_sales")
     schema = "store bigint, dept int, week_date date, forecast double, model string, alpha double, beta double, gamma double, mse double"
     return filled.groupBy(*SERIES).applyInPandas(_smooth_series, schema)
@@ -203,6 +204,7 @@ def sales_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     The autoregression on the differenced series is fitted by conditional
     least squares (not exact likelihood), and orders are searched by AIC.
     """
+    ship_package(spark)
     filled = gap_fill(load_sales(spark, data_dir)).select(*SERIES, "week_date", "filled_sales")
     schema = "store bigint, dept int, week_date date, forecast double, p int, d int, seasonal_d int, aic double"
     return filled.groupBy(*SERIES).applyInPandas(_arima_series, schema)

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import ship_package
 from bizlens.operators.quantiles import exact_quantiles, group_positions
 from bizlens.sources import distinct_rows, read_table
 
@@ -310,6 +311,7 @@ def stationarity_checks(filled: DataFrame, acf: DataFrame) -> DataFrame:
     The regression is reduced to its cross-product sums by one aggregate per
     series; the 3 x 3 solves run vectorised per batch on the executors.
     """
+    ship_package(filled.sparkSession)
     s = indexed_series(filled).where(F.col("n") >= 10)
     w = Window.partitionBy(*SERIES).orderBy("i")
     s = s.withColumn("x1", F.lag("filled_sales").over(w)).withColumn("y", F.col("filled_sales") - F.col("x1"))

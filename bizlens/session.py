@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -58,3 +59,49 @@ def run_path(spark: SparkSession, name: str) -> str:
 def local_fs(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with ``os``."""
     return path[5:] if path.startswith("file:") else path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``bizlens`` importable by the Python workers that run its pandas functions.
+
+    Checked once per application with a one-task job. If the workers cannot
+    import the package and the shared folder is on a local file system
+    (local mode), the package is zipped there and added with ``addPyFile``;
+    on a cluster it must be installed or passed with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+
+    def can_import(_unused):
+        import importlib.util
+
+        return importlib.util.find_spec("bizlens") is not None
+
+    if not sc.parallelize([0], 1).map(can_import).first():
+        import io
+        import zipfile
+
+        import bizlens
+
+        folder = work_path(spark, "pyfiles")
+        local = local_fs(folder)
+        if "://" in local:
+            raise RuntimeError("install bizlens on the executors or pass it with --py-files")
+        os.makedirs(local, exist_ok=True)
+        root = os.path.dirname(os.path.abspath(bizlens.__file__))
+        target = os.path.join(local, f"bizlens-{uuid.uuid4().hex[:8]}.zip")
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, _, files in os.walk(root):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(base, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        with open(target, "wb") as fh:
+            fh.write(buf.getvalue())
+        sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
