@@ -81,9 +81,14 @@ def fine_gray(data: DataFrame, p: int, max_iter: int = 50, tol: float = 1e-9):
     beta = np.zeros(p)
     for _ in range(max_iter):
         t = _per_time(data, beta, p)
+        if t["d"].sum() == 0:
+            return np.full(p, np.nan), np.full(p, np.nan)
         g_minus = _censoring_km(t)
         grad, info, s0, xbar, ev = _fit_terms(t, p, g_minus)
-        step = np.linalg.solve(info, grad)
+        try:
+            step = np.linalg.solve(info, grad)
+        except np.linalg.LinAlgError as exc:
+            raise ConvergenceError("Fine-Gray information matrix is singular") from exc
         beta = beta + step
         if np.abs(step).max() < tol * max(1.0, np.abs(beta).max()):
             break
@@ -138,6 +143,9 @@ def loan_fine_gray_default(spark: SparkSession, data_dir: str) -> DataFrame:
     beta, se = fine_gray(data, len(COVARIATES))
     rows = []
     for name, b, s in zip(COVARIATES, beta, se):
+        if not np.isfinite(b):
+            rows.append((name, None, None, None, None))
+            continue
         z = b / s if s > 0 else float("nan")
         rows.append((name, float(b), math.exp(b), float(s), 2 * dist.norm_sf(abs(z)) if s > 0 else None))
     return spark.createDataFrame(rows, "term string, coef double, sdhr double, se double, p_value double")
