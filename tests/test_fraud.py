@@ -15,8 +15,10 @@ from bizlens.plans import fraud
         (fraud.fraud_roc_pr_curves, fraud.ROC_PR_CURVES_SQL),
     ],
 )
-def test_score_evaluation_matches_reference(spark, mid_dir, job, sql):
-    assert_same_rows(job(spark, mid_dir), duck(mid_dir, sql))
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_score_evaluation_matches_reference(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(job(spark, data_dir), duck(data_dir, sql))
 
 
 def test_balanced_sample(spark, mid_dir):

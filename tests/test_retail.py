@@ -21,8 +21,10 @@ def test_clean_lines_match_reference(spark, request, which):
         (retail.basket_statistics, retail.BASKET_STATISTICS_SQL),
     ],
 )
-def test_retail_reports_match_reference(spark, mid_dir, job, sql):
-    assert_same_rows(job(spark, mid_dir), duck(mid_dir, sql))
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_retail_reports_match_reference(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(job(spark, data_dir), duck(data_dir, sql))
 
 
 def test_ingest_writes_clean_table(spark, small_dir, tmp_path):

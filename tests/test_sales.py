@@ -22,8 +22,10 @@ from bizlens.plans import sales
         (sales.sales_robust_moments, sales.SALES_ROBUST_MOMENTS_SQL),
     ],
 )
-def test_sales_reports_match_reference(spark, mid_dir, job, sql):
-    assert_same_rows(job(spark, mid_dir), duck(mid_dir, sql), rel=1e-6, abs_tol=1e-6)
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_sales_reports_match_reference(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(job(spark, data_dir), duck(data_dir, sql), rel=1e-6, abs_tol=1e-6)
 
 
 def test_dickey_fuller_matches_numpy(spark, mid_dir):
