@@ -155,6 +155,10 @@ def churn_batch_scoring(spark: SparkSession, data_dir: str, path: str | None = N
 
 FAMILIES = ["logistic", "decision_tree", "random_forest", "boosted_trees", "neural_net"]
 
+# Out-of-fold predictions already written in this application, so the stacked
+# ensemble reuses the leaderboard's fits instead of refitting them.
+_OOF_RUNS: dict[tuple, str] = {}
+
 
 def out_of_fold(spark: SparkSession, data_dir: str, families=FAMILIES, k: int = 5, parallelism: int = 5) -> DataFrame:
     """Out-of-fold churn probabilities: (family, fold, customer_id, label, p).
@@ -163,6 +167,9 @@ def out_of_fold(spark: SparkSession, data_dir: str, families=FAMILIES, k: int =
     thread pool (as ``CrossValidator(parallelism=...)`` does), so the cluster
     runs several fits at once; the scored folds are written once and read back.
     """
+    key = (spark.sparkContext.applicationId, data_dir, tuple(families), k)
+    if key in _OOF_RUNS:
+        return spark.read.parquet(_OOF_RUNS[key]).select("family", F.col("fold").cast("int").alias("fold"), "customer_id", "label", "p")
     subs = labelled(fold_frame(load_subscribers(spark, data_dir))).cache()
     target = run_path(spark, "churn_out_of_fold")
 
@@ -177,6 +184,7 @@ def out_of_fold(spark: SparkSession, data_dir: str, families=FAMILIES, k: int =
     tasks = [(fam, fold) for fam in families for fold in range(1, k + 1)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(one, tasks))
+    _OOF_RUNS[key] = target
     return spark.read.parquet(target).select("family", F.col("fold").cast("int").alias("fold"), "customer_id", "label", "p")
 
 
