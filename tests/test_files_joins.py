@@ -47,3 +47,19 @@ def test_asof_and_lag_joins(spark, small_dir):
                       & (known.published <= r.week_date - pd.Timedelta(days=91).to_pytimedelta())]
         want = prior.sort_values("published").weekly_sales.iloc[-1] if len(prior) else None
         assert (want is None and pd.isna(r.weekly_sales_asof)) or want == r.weekly_sales_asof
+
+
+def test_box_join_brute_force(spark):
+    import numpy as np
+
+    from bizlens.operators.joins import box_join
+
+    rng = np.random.default_rng(9)
+    pts = rng.uniform(0, 1, size=(400, 2))
+    sites = rng.uniform(0, 1, size=(30, 2))
+    p = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "pid int, lat double, lon double")
+    s = spark.createDataFrame([(j, float(a), float(b)) for j, (a, b) in enumerate(sites)], "sid int, lat double, lon double")
+    got = {(r.pid, r.site_sid) for r in box_join(p, s, "lat", "lon", 0.05).collect()}
+    want = {(i, j) for i in range(400) for j in range(30)
+            if abs(pts[i, 0] - sites[j, 0]) <= 0.05 and abs(pts[i, 1] - sites[j, 1]) <= 0.05}
+    assert got == want
