@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._versions: list[int] | None = None
 
     def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.schema("version long").json(f"{self.path}/_commits").collect()
-        except Exception:
-            return []
-        return sorted({int(r["version"]) for r in rows})
+        """Committed versions; read from the log once, then kept current by this (single) writer."""
+        if self._versions is None:
+            try:
+                rows = self.spark.read.schema("version long").json(f"{self.path}/_commits").collect()
+            except Exception:
+                rows = []
+            self._versions = sorted({int(r["version"]) for r in rows})
+        return list(self._versions)
 
     def latest(self) -> DataFrame:
         versions = self.committed()
@@ -38,4 +42,5 @@ class VersionedTable:
             return False
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        self._versions = sorted(set(self.committed()) | {version})
         return True
