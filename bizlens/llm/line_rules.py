@@ -19,6 +19,8 @@ from bizlens.llm.exprs import BLANK_CHARS, WORD, let, read_table, whole, word_co
 
 #: A sentence may end in closing quotes or brackets; looked for in a line's last characters.
 SENTENCE_END = r"""[.!?:;…。！？؟।]["'’”»)\]]*$"""
+#: Marks between the clauses of running text.
+CLAUSE_MARK = r"[.,;:!?]\s"
 #: Bars, chevrons or dots between the items of a menu.
 SEPARATOR = r"[|»›·>](?=\s|$)"
 BOILERPLATE = (
@@ -32,13 +34,14 @@ SYMBOL_RUN = r"[#*$%&<>=~^]{2}"
 def line_passes(line: Column) -> Column:
     """Whether a line with words stays in the text.
 
-    It has to end like a sentence, hold fewer than three menu separators, no
+    It has to end like a sentence or hold two marks between clauses, have fewer than three menu separators, no
     page boilerplate and fewer than three runs of symbols, and must not be all
     capitals over four words or more. Each pattern needs one pass over the line.
     """
     shouting = line.rlike(r"\p{Lu}") & ~line.rlike(r"\p{Ll}") & (F.regexp_count(line, F.lit(WORD)) >= 4)
+    ended = F.right(F.btrim(line, F.lit(BLANK_CHARS)), F.lit(6)).rlike(SENTENCE_END)
     return (
-        F.right(F.btrim(line, F.lit(BLANK_CHARS)), F.lit(6)).rlike(SENTENCE_END)
+        (ended | (F.regexp_count(line, F.lit(CLAUSE_MARK)) >= 2))
         & (F.regexp_count(line, F.lit(SEPARATOR)) < 3)
         & (F.regexp_count(line, F.lit(SYMBOL_RUN)) < 3)
         & ~shouting
