@@ -8,9 +8,11 @@ beginnings matter. Small sets list all pairs of theirs and meet in equal pairs.
 Large sets, which would list too many, meet in the inverted list of each shingle.
 The boundary between them is the size with the least estimated data to move.
 
-Sets that meet are sent to the first of their number and compared there exactly,
-as blocked matrix products. No pairs are written out, only links that connect a
-group. Groups too large for a task are dealt out in pairs of blocks.
+Sets that meet are gathered by the first of their number. The first fifth of each
+set comes first: similar sets have to share about half of it, so most others go.
+Only what is left is compared whole, as blocked matrix products. No pairs are
+written out, only links that connect a group. Groups too large for a task are dealt
+out in pairs of blocks.
 
 Null, empty and blank texts have no shingles and are linked to nothing. A text
 with fewer words than a shingle is one shingle. Sets are told apart by 64-bit
@@ -43,6 +45,11 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def screen_size(n: int, percent: int) -> int:
+    """How many first shingles of a set are compared before the whole set: twice what it may lack, and two."""
+    return min(n, 2 * (n - least_overlap(n, percent)) + 2)
+
+
 def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """The most frequent shingles, at most ``MOST_FREQUENT``, sorted; they only influence the order.
 
@@ -102,7 +109,7 @@ def sketch_sets(texts: DataFrame, words: int, percent: int, frequent: Broadcast)
                 keys.append(set_key(s) if n else None)
                 sizes.append(n)
                 c = least_overlap(n, percent)
-                begins.append(s[: n - c + 2 if c > 1 and 100 * n >= percent * (n + 1) else 0].view(np.int64))
+                begins.append(s[: screen_size(n, percent) if c > 1 and 100 * n >= percent * (n + 1) else 0].view(np.int64))
             cuts = pa.array(np.cumsum([0, *map(len, begins)]), pa.int32())
             begin = pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(begins) if begins else np.zeros(0, np.int64)))
             columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), begin]
@@ -114,13 +121,14 @@ def sketch_sets(texts: DataFrame, words: int, percent: int, frequent: Broadcast)
 def light_limit(shared: DataFrame) -> int:
     """The set size up to which pairs are listed, by estimated bytes to move.
 
-    A pair costs a row of 16 bytes; a set that meets others in lists is sent about
-    once more than it need be, 8 bytes a shingle. Sizes are grouped by tenths.
+    A listed pair is moved three times, 16 bytes each. A set in lists moves twice as
+    many rows as it has shared shingles, and its beginning goes to about three more
+    groups. Sizes are grouped by tenths.
     """
     band = F.floor(F.log("n_shingles") / F.log(F.lit(1.1)))
     m = F.size("shared").cast("double")
     costs = shared.groupBy(band.alias("band")).agg(
-        F.max("n_shingles").alias("n"), F.sum(m * (m - 1) * 8).alias("pairs"), F.sum(8.0 * F.col("n_shingles")).alias("lists")
+        F.max("n_shingles").alias("n"), F.sum(24 * m * (m - 1)).alias("pairs"), F.sum(80 * m + 5.0 * F.col("n_shingles")).alias("lists")
     )
     rows = sorted(costs.collect())  # a few hundred size classes at most
     totals = [sum(r["pairs"] for r in rows[:i]) + sum(r["lists"] for r in rows[i:]) for i in range(len(rows) + 1)]
@@ -131,10 +139,13 @@ def light_limit(shared: DataFrame) -> int:
 def meeting_groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
     """(leader, set_key): every two sets that may be similar enough share a leader."""
     spark = sets.sparkSession
-    begins = sets.select("set_key", "n_shingles", F.explode("begin").alias("shingle"))
+    n = F.col("n_shingles")
+    first = F.slice("begin", F.lit(1), (n - F.ceil(n * percent / 100) + 2).cast("int"))
+    begins = sets.select("set_key", F.explode(first).alias("shingle"))
     common = begins.groupBy("shingle").agg(F.count("*").alias("_n")).where("_n > 1").select("shingle")
-    shared = begins.join(common, "shingle").groupBy("set_key", "n_shingles").agg(F.array_sort(F.collect_list("shingle")).alias("shared"))
-    shared.where(F.size("shared") > 1).write.parquet(f"{path}/shared")
+    shared = begins.join(common, "shingle").groupBy("set_key").agg(F.array_sort(F.collect_list("shingle")).alias("shared"))
+    shared = shared.where(F.size("shared") > 1).join(sets.select("set_key", "n_shingles"), "set_key")
+    shared.write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
     limit = light_limit(shared)
     rest = F.slice("shared", F.col("_i") + 2, F.size("shared"))
@@ -148,14 +159,9 @@ def meeting_groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
     return places.join(leaders.select("place", "leader"), "place").select("leader", "set_key").distinct()
 
 
-def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links (positions) that connect all sets reachable from each other by similar pairs.
-
-    With two sides only sets of different sides are compared. Overlaps are
-    products of 0/1 matrices over the shingles that several sets hold.
-    """
-    sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes.astype(int))
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets share, from products of 0/1 matrices over the values that several hold."""
+    flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, times = np.unique(flat, return_inverse=True, return_counts=True)
     several = times[column] > 1
     number = np.cumsum(times > 1) - 1
@@ -166,16 +172,43 @@ def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tu
     width = 2048
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [low, low + width])
-        held = np.zeros((len(sets), width), dtype=np.float32)
+        held = np.zeros((len(sets), min(width, int(column[-1]) + 1 - low)), dtype=np.float32)
         held[row[a:b], column[a:b] - low] = 1
         overlap += held @ held.T
+    return overlap
+
+
+def may_link(begins: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs share enough first shingles to be similar.
+
+    With the least overlap o of two sets, a shared shingle's ranks in them differ by
+    no more than the other set has of its own, so min(f, g - (m - o)) - (n - o) of the
+    f and g first shingles of sets of sizes n and m have to be the same.
+    """
+    shared, firsts = overlaps(begins), np.array([len(b) for b in begins])
+    out = np.empty(shared.shape, dtype=bool)
+    for i, (n, f) in enumerate(zip(sizes, firsts, strict=True)):
+        least = -(-percent * (n + sizes) // (100 + percent))
+        need = np.minimum(f, firsts - (sizes - least)) - (n - least)
+        out[i] = (shared[i] >= need) & (100 * np.minimum(n, sizes) >= percent * np.maximum(n, sizes))
+    np.fill_diagonal(out, False)
+    return out
+
+
+def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs are at least ``percent`` similar."""
+    sizes, overlap = np.array([len(s) for s in sets], dtype=np.float64), overlaps(sets)
     linked = np.empty(overlap.shape, dtype=bool)
     for i in range(len(sets)):
         linked[i] = 100.0 * overlap[i] >= percent * (sizes[i] + sizes - overlap[i])
-    if side.any() and not side.all():
-        linked &= side[:, None] != side[None, :]
-    links, unseen = [], np.ones(len(sets), dtype=bool)
-    for start in range(len(sets)):
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all that are reachable from each other."""
+    links, unseen = [], np.ones(len(linked), dtype=bool)
+    for start in range(len(linked)):
         stack = [start] if unseen[start] else []
         unseen[start] = False
         while stack:
@@ -187,22 +220,46 @@ def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tu
     return links
 
 
-def compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between set keys that connect similar sets of each group."""
-    loads = groups.join(sets.select("set_key", F.octet_length("shingles").alias("_size")), "set_key").groupBy("leader")
-    loads = loads.agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("_size") / BLOCK_BYTES)).cast("int").alias("_blocks"))
+def deal_groups(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Send (set_key, n_shingles, values) to every group the set is in, large groups in pairs of blocks.
+
+    Adds leader, ``low`` and ``high`` (the two blocks of a task) and ``mine``, the set's own.
+    """
+    loads = groups.groupBy("leader").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, 8 * F.sum("n_shingles") / BLOCK_BYTES)).cast("int").alias("_blocks"))
     mine = F.pmod(F.xxhash64("set_key"), F.col("_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    dealt = groups.join(loads, "leader").select("leader", "set_key", mine.alias("_mine"), other.alias("_other"))
-    dealt = dealt.select("leader", "set_key", "_mine", F.least("_mine", "_other").alias("_low"), F.greatest("_mine", "_other").alias("_high"))
+    dealt = groups.join(loads, "leader").select("leader", "set_key", "n_shingles", mine.alias("mine"), other.alias("_other"))
+    low, high = F.least("mine", "_other").alias("low"), F.greatest("mine", "_other").alias("high")
+    return dealt.select("leader", "set_key", "n_shingles", "mine", low, high).join(sets, "set_key")
+
+
+def _across(pairs: np.ndarray, mine: np.ndarray) -> np.ndarray:
+    """With two blocks, only pairs between them; each block also meets itself in a task of its own."""
+    return pairs & (mine[:, None] != mine[None, :]) if (mine != mine[0]).any() else pairs
+
+
+def screen_groups(groups: DataFrame, begins: DataFrame, percent: int) -> DataFrame:
+    """The groups without members that cannot be similar to any other."""
+
+    def screen(group: pd.DataFrame) -> pd.DataFrame:
+        held = [np.asarray(b).view(np.uint64) for b in group["begin"]]
+        possible = _across(may_link(held, group["n_shingles"].to_numpy(), percent), group["mine"].to_numpy())
+        return group.loc[possible.any(axis=1), ["leader", "set_key", "n_shingles"]]
+
+    screened = deal_groups(groups, begins).groupBy("leader", "low", "high").applyInPandas(screen, "leader long, set_key long, n_shingles long")
+    return screened.distinct()
+
+
+def compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between set keys that connect similar sets of each group."""
 
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("set_key")
         keys = group["set_key"].to_numpy()
-        held = [np.frombuffer(s, "<u8") for s in group["shingles"]]
-        links = link_sets(held, (group["_mine"] == key[2]).to_numpy() & (key[1] != key[2]), percent)
-        return pd.DataFrame([(keys[i], keys[j]) for i, j in links], columns=["a", "b"], dtype="int64")
+        linked = _across(link_sets([np.frombuffer(s, "<u8") for s in group["shingles"]], percent), group["mine"].to_numpy())
+        return pd.DataFrame([(keys[i], keys[j]) for i, j in spanning_links(linked)], columns=["a", "b"], dtype="int64")
 
-    return dealt.join(sets, "set_key").groupBy("leader", "_low", "_high").applyInPandas(compare, "a long, b long")
+    return deal_groups(groups, sets).groupBy("leader", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -224,11 +281,14 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
 
     one = F.min(F.struct("text_key", "doc_id", "n_shingles", "begin")).alias("one")
     distinct = sketches.where(F.size("begin") > 0).groupBy("set_key").agg(one).select("set_key", "one.*")
-    meeting_groups(distinct, percent, path).write.parquet(f"{path}/groups")
+    distinct.write.parquet(f"{path}/distinct")
+    distinct = spark.read.parquet(f"{path}/distinct")
+    met = meeting_groups(distinct, percent, path).join(distinct.select("set_key", "n_shingles"), "set_key")
+    begins = distinct.select("set_key", "begin")
+    screen_groups(met, begins, percent).write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
-    wanted = sketches.join(groups.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
-    wanted = wanted.select(F.col("one.text_key").alias("_text"), F.col("one.doc_id").alias("_doc"))
+    wanted = distinct.join(groups.select("set_key").distinct(), "set_key").select(F.col("text_key").alias("_text"), F.col("doc_id").alias("_doc"))
     chosen = texts.join(wanted, (F.col("text_key") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,8 +298,7 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
                 keys, data = pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())
                 yield pa.RecordBatch.from_arrays([keys, data], ["set_key", "shingles"])
 
-    chosen.select("text").mapInArrow(full, "set_key long, shingles binary").dropDuplicates(["set_key"]).write.parquet(f"{path}/sets")
-    links = compare_groups(groups, spark.read.parquet(f"{path}/sets"), percent)
+    links = compare_groups(groups, chosen.select("text").mapInArrow(full, "set_key long, shingles binary"), percent)
     roots = connected_components(links).select(F.col("node").alias("set_key"), "root")
 
     rows = sketches.drop("begin").join(roots, "set_key", "left").withColumn("component", F.coalesce("root", "set_key"))
