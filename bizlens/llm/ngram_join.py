@@ -38,6 +38,8 @@ from bizlens.session import run_path, ship_package
 MOST_FREQUENT = 1 << 17
 BLOCK_SETS, BLOCK_BYTES = 4096, 32 << 20
 TOP = np.uint64(1 << 63)
+#: Rows of two numbers that may be sent to all workers (about 30 MB); more are joined by shuffling.
+MOST_SENT = 1_000_000
 
 
 def least_overlap(n: int, percent: int) -> int:
@@ -99,23 +101,29 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def sketch_sets(texts: DataFrame, words: int, percent: int, frequent: Broadcast) -> DataFrame:
-    """doc_id, text_key, set_key (null without shingles), n_shingles and the beginning of each text's set."""
+    """doc_id, text_key, set_key (null without shingles), n_shingles, ``begin`` and ``screen`` of each text.
+
+    ``begin`` holds the first shingles by which similar sets meet, ``screen`` two
+    bytes of each of the first shingles by which they are compared next.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, begins = [], [], []
+            keys, sizes, begins, screens = [], [], [], []
             for s in shingle_sets(batch.column("text"), words, frequent.value):
                 n = len(s)
                 keys.append(set_key(s) if n else None)
                 sizes.append(n)
                 c = least_overlap(n, percent)
-                begins.append(s[: screen_size(n, percent) if c > 1 and 100 * n >= percent * (n + 1) else 0].view(np.int64))
+                links = c > 1 and 100 * n >= percent * (n + 1)  # smaller sets are only similar to equal ones
+                begins.append(s[: n - c + 2 if links else 0].view(np.int64))
+                screens.append(s[: screen_size(n, percent) if links else 0].astype("<u2").tobytes())
             cuts = pa.array(np.cumsum([0, *map(len, begins)]), pa.int32())
             begin = pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(begins) if begins else np.zeros(0, np.int64)))
-            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), begin]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_key", "n_shingles", "begin"])
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), begin, pa.array(screens, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_key", "n_shingles", "begin", "screen"])
 
-    return texts.mapInArrow(sketch, "doc_id long, text_key long, set_key long, n_shingles long, begin array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, text_key long, set_key long, n_shingles long, begin array<long>, screen binary")
 
 
 def light_limit(shared: DataFrame) -> int:
@@ -139,9 +147,7 @@ def light_limit(shared: DataFrame) -> int:
 def meeting_groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
     """(leader, set_key): every two sets that may be similar enough share a leader."""
     spark = sets.sparkSession
-    n = F.col("n_shingles")
-    first = F.slice("begin", F.lit(1), (n - F.ceil(n * percent / 100) + 2).cast("int"))
-    begins = sets.select("set_key", F.explode(first).alias("shingle"))
+    begins = sets.select("set_key", F.explode("begin").alias("shingle"))
     common = begins.groupBy("shingle").agg(F.count("*").alias("_n")).where("_n > 1").select("shingle")
     shared = begins.join(common, "shingle").groupBy("set_key").agg(F.array_sort(F.collect_list("shingle")).alias("shared"))
     shared = shared.where(F.size("shared") > 1).join(sets.select("set_key", "n_shingles"), "set_key")
@@ -183,9 +189,11 @@ def may_link(begins: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.nd
 
     With the least overlap o of two sets, a shared shingle's ranks in them differ by
     no more than the other set has of its own, so min(f, g - (m - o)) - (n - o) of the
-    f and g first shingles of sets of sizes n and m have to be the same.
+    f and g first shingles of sets of sizes n and m have to be the same. Shingles cut
+    to two bytes can fall together in a set; as many are granted on top.
     """
     shared, firsts = overlaps(begins), np.array([len(b) for b in begins])
+    shared += firsts[:, None] - np.array([len(np.unique(b)) for b in begins])[:, None]
     out = np.empty(shared.shape, dtype=bool)
     for i, (n, f) in enumerate(zip(sizes, firsts, strict=True)):
         least = -(-percent * (n + sizes) // (100 + percent))
@@ -223,14 +231,25 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
 def deal_groups(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Send (set_key, n_shingles, values) to every group the set is in, large groups in pairs of blocks.
 
-    Adds leader, ``low`` and ``high`` (the two blocks of a task) and ``mine``, the set's own.
+    Adds leader, ``low`` and ``high`` (the two blocks compared) and ``mine``, the
+    set's own. Groups are many and mostly small, so each ``bucket`` holds several.
     """
+    buckets = 4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     loads = groups.groupBy("leader").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, 8 * F.sum("n_shingles") / BLOCK_BYTES)).cast("int").alias("_blocks"))
     mine = F.pmod(F.xxhash64("set_key"), F.col("_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     dealt = groups.join(loads, "leader").select("leader", "set_key", "n_shingles", mine.alias("mine"), other.alias("_other"))
     low, high = F.least("mine", "_other").alias("low"), F.greatest("mine", "_other").alias("high")
-    return dealt.select("leader", "set_key", "n_shingles", "mine", low, high).join(sets, "set_key")
+    dealt = dealt.select("leader", "set_key", "n_shingles", "mine", low, high)
+    return dealt.withColumn("bucket", F.pmod(F.xxhash64("leader", "low", "high"), F.lit(buckets))).join(sets, "set_key")
+
+
+def _each_group(bucket: pd.DataFrame) -> Iterator[np.ndarray]:
+    """Row positions of every group in a bucket."""
+    keys = [bucket[c].to_numpy() for c in ("high", "low", "leader")]
+    order = np.lexsort(keys)
+    new = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    yield from np.split(order, np.flatnonzero(new) + 1)
 
 
 def _across(pairs: np.ndarray, mine: np.ndarray) -> np.ndarray:
@@ -241,25 +260,29 @@ def _across(pairs: np.ndarray, mine: np.ndarray) -> np.ndarray:
 def screen_groups(groups: DataFrame, begins: DataFrame, percent: int) -> DataFrame:
     """The groups without members that cannot be similar to any other."""
 
-    def screen(group: pd.DataFrame) -> pd.DataFrame:
-        held = [np.asarray(b).view(np.uint64) for b in group["begin"]]
-        possible = _across(may_link(held, group["n_shingles"].to_numpy(), percent), group["mine"].to_numpy())
-        return group.loc[possible.any(axis=1), ["leader", "set_key", "n_shingles"]]
+    def screen(bucket: pd.DataFrame) -> pd.DataFrame:
+        held = np.array([np.frombuffer(b, "<u2") for b in bucket["screen"]] + [None], dtype=object)
+        sizes, mine, keep = bucket["n_shingles"].to_numpy(), bucket["mine"].to_numpy(), np.zeros(len(bucket), dtype=bool)
+        for at in _each_group(bucket):
+            keep[at] = _across(may_link(held[at], sizes[at], percent), mine[at]).any(axis=1)
+        return bucket.loc[keep, ["leader", "set_key", "n_shingles"]]
 
-    screened = deal_groups(groups, begins).groupBy("leader", "low", "high").applyInPandas(screen, "leader long, set_key long, n_shingles long")
+    screened = deal_groups(groups, begins).groupBy("bucket").applyInPandas(screen, "leader long, set_key long, n_shingles long")
     return screened.distinct()
 
 
 def compare_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect similar sets of each group."""
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("set_key")
-        keys = group["set_key"].to_numpy()
-        linked = _across(link_sets([np.frombuffer(s, "<u8") for s in group["shingles"]], percent), group["mine"].to_numpy())
-        return pd.DataFrame([(keys[i], keys[j]) for i, j in spanning_links(linked)], columns=["a", "b"], dtype="int64")
+    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.drop_duplicates(["leader", "low", "high", "set_key"])
+        held = np.array([np.frombuffer(b, "<u8") for b in bucket["shingles"]] + [None], dtype=object)
+        keys, mine, links = bucket["set_key"].to_numpy(), bucket["mine"].to_numpy(), []
+        for at in _each_group(bucket):
+            links += [(keys[at[i]], keys[at[j]]) for i, j in spanning_links(_across(link_sets(held[at], percent), mine[at]))]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return deal_groups(groups, sets).groupBy("leader", "low", "high").applyInPandas(compare, "a long, b long")
+    return deal_groups(groups, sets).groupBy("bucket").applyInPandas(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -279,16 +302,18 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     sketch_sets(texts, words, percent, frequent).write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
-    one = F.min(F.struct("text_key", "doc_id", "n_shingles", "begin")).alias("one")
+    one = F.min(F.struct("text_key", "doc_id", "n_shingles", "begin", "screen")).alias("one")
     distinct = sketches.where(F.size("begin") > 0).groupBy("set_key").agg(one).select("set_key", "one.*")
     distinct.write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
     met = meeting_groups(distinct, percent, path).join(distinct.select("set_key", "n_shingles"), "set_key")
-    begins = distinct.select("set_key", "begin")
+    begins = distinct.select("set_key", "screen")
     screen_groups(met, begins, percent).write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
 
     wanted = distinct.join(groups.select("set_key").distinct(), "set_key").select(F.col("text_key").alias("_text"), F.col("doc_id").alias("_doc"))
+    if wanted.count() <= MOST_SENT:
+        wanted = F.broadcast(wanted)
     chosen = texts.join(wanted, (F.col("text_key") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,7 +326,7 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     links = compare_groups(groups, chosen.select("text").mapInArrow(full, "set_key long, shingles binary"), percent)
     roots = connected_components(links).select(F.col("node").alias("set_key"), "root")
 
-    rows = sketches.drop("begin").join(roots, "set_key", "left").withColumn("component", F.coalesce("root", "set_key"))
+    rows = sketches.drop("begin", "screen").join(roots, "set_key", "left").withColumn("component", F.coalesce("root", "set_key"))
     least = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("_least"))
     rows = rows.join(least, "component", "left")
     return rows.select("doc_id", "text_key", "n_shingles", "component", F.coalesce("_least", "doc_id").alias("component_id"))
