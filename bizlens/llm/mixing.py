@@ -11,13 +11,15 @@ no words and are never taken. Rows with equal ids are told apart by size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.exprs import read_table, whole, word_count
 from bizlens.operators.ordering import running_totals
 
-BY_SOURCE = F.col("source").asc_nulls_last
+
+def by_source() -> Column:
+    return F.col("source").asc_nulls_last()
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_epochs: int = 3) -> DataFrame:
@@ -30,13 +32,13 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     sums replace the repeated sharing.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ranked = running_totals(sizes, [BY_SOURCE()], {"_rank": None, "_upto": "source_size"})
+    ranked = running_totals(sizes, [by_source()], {"_rank": None, "_upto": "source_size"})
     ranked = ranked.select(
         "source", "source_size", (F.col("_upto") - F.col("source_size")).alias("source_start"),
         F.element_at(F.array(*[F.lit(w) for w in weights]), (F.pmod(F.col("_rank") - 1, F.lit(len(weights))) + 1).cast("int")).alias("_weight"),
     )
     ranked = ranked.withColumn("_level", F.col("source_size") / F.col("_weight"))
-    filled = running_totals(ranked, ["_level", BY_SOURCE()], {"_size_upto": "source_size", "_weight_upto": "_weight"})
+    filled = running_totals(ranked, ["_level", by_source()], {"_size_upto": "source_size", "_weight_upto": "_weight"})
     totals = sizes.join(ranked.select("source", "_weight"), sizes["source"].eqNullSafe(ranked["source"])).agg(
         F.sum("source_size").alias("_size"), F.sum("_weight").alias("_weights")
     )
@@ -58,7 +60,7 @@ def mix_sources(sized: DataFrame, seed: int = 7, **options) -> DataFrame:
     """
     targets = source_targets(sized, **options)
     keyed = sized.withColumn("_key", F.xxhash64("doc_id", "size", F.lit(seed)))
-    summed = running_totals(keyed, [BY_SOURCE(), "_key", "doc_id", "size"], {"_upto": "size"})
+    summed = running_totals(keyed, [by_source(), "_key", "doc_id", "size"], {"_upto": "size"})
     mixed = summed.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0)).cast("long")

@@ -35,7 +35,7 @@ from bizlens.llm.exprs import read_table, whole
 from bizlens.llm.words import byte_slices, hash_words, mix, shingle_hashes
 from bizlens.session import run_path, ship_package
 
-MOST_FREQUENT = 1 << 17
+MOST_FREQUENT = 1 << 19
 BLOCK_SETS, BLOCK_BYTES = 4096, 32 << 20
 TOP = np.uint64(1 << 63)
 #: Rows of two numbers that may be sent to all workers (about 30 MB); more are joined by shuffling.
@@ -55,7 +55,7 @@ def screen_size(n: int, percent: int) -> int:
 def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
     """The most frequent shingles, at most ``MOST_FREQUENT``, sorted; they only influence the order.
 
-    Tasks report shingles that at least eight of their texts share.
+    Tasks report shingles that at least four of some thousand texts share.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +64,7 @@ def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
         def flush() -> pa.RecordBatch:
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(keys[counts > 7].view(np.int64)), pa.array(counts[counts > 7])], ["shingle", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(keys[counts > 3].view(np.int64)), pa.array(counts[counts > 3])], ["shingle", "n"])
 
         for batch in batches:
             for _, _, raw, offsets in byte_slices(batch.column(0)):

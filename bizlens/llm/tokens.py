@@ -78,7 +78,7 @@ class WordEncoder(dict):
         return out
 
     def _new(self, word: str) -> bytes:
-        bare = word if self.drops_blanks else word.lstrip()
+        bare = word if self.drops_blanks else word.lstrip(SPACES)
         lead = word[: len(word) - len(bare)]
         if lead not in ("", " "):
             if not bare:
