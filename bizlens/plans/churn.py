@@ -118,7 +118,7 @@ def correlation_funnel(subs: DataFrame, min_share: float = 0.01) -> DataFrame:
     per = allv.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("_e"))
     tot = subs.agg(F.count(F.lit(1)).alias("_all_n"), F.sum((F.col("churn") == "Yes").cast("int")).alias("_all_e"))
     out = per.crossJoin(F.broadcast(tot))
-    n, e, N, E = F.col("n"), F.col("_e"), F.col("_all_n"), F.col("_all_e")
+    n, e, N, E = (F.col(c).cast("double") for c in ("n", "_e", "_all_n", "_all_e"))
     den = F.sqrt(n * (N - n) * E * (N - E))
     phi = F.when(den > 0, (e * N - n * E) / den)
     return out.select("feature", "level", "n", (e / n).alias("churn_rate"), phi.alias("phi"))

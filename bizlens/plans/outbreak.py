@@ -35,7 +35,8 @@ def daily_indicators(latest: DataFrame) -> DataFrame:
     w = Window.partitionBy("country").orderBy("date")
 
     def new(c):
-        return F.greatest(F.coalesce(F.col(c) - F.lag(c).over(w), F.when(F.lag(c).over(w).isNull() & (F.row_number().over(w) == 1), F.col(c))), F.lit(0))
+        change = F.when(F.row_number().over(w) == 1, F.col(c)).otherwise(F.col(c) - F.lag(c).over(w))
+        return F.when(change < 0, 0).otherwise(change)  # an unknown change stays null
 
     per = per.select(
         "country", "date", "cases", "deaths", "recovered", "population",
@@ -128,9 +129,9 @@ WITH l AS ({LATEST_SQL}),
 c AS (SELECT country, date, sum(cases) AS cases, sum(deaths) AS deaths, sum(recovered) AS recovered,
              sum(population) AS population FROM l GROUP BY country, date),
 n AS (SELECT *,
-        greatest(CASE WHEN row_number() OVER w = 1 THEN cases ELSE cases - lag(cases) OVER w END, 0) AS new_cases,
-        greatest(CASE WHEN row_number() OVER w = 1 THEN deaths ELSE deaths - lag(deaths) OVER w END, 0) AS new_deaths,
-        greatest(CASE WHEN row_number() OVER w = 1 THEN recovered ELSE recovered - lag(recovered) OVER w END, 0)
+        CASE WHEN row_number() OVER w = 1 THEN cases WHEN cases < lag(cases) OVER w THEN 0 ELSE cases - lag(cases) OVER w END AS new_cases,
+        CASE WHEN row_number() OVER w = 1 THEN deaths WHEN deaths < lag(deaths) OVER w THEN 0 ELSE deaths - lag(deaths) OVER w END AS new_deaths,
+        CASE WHEN row_number() OVER w = 1 THEN recovered WHEN recovered < lag(recovered) OVER w THEN 0 ELSE recovered - lag(recovered) OVER w END
           AS new_recovered,
         sum(CASE WHEN cases >= 100 THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS reached
       FROM c WINDOW w AS (PARTITION BY country ORDER BY date)),

@@ -11,6 +11,7 @@ the DataFrame reader and writer.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ class VersionedTable:
         if self._versions is None:
             try:
                 rows = self.spark.read.schema("version long").json(f"{self.path}/_commits").collect()
-            except Exception:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._versions = sorted({int(r["version"]) for r in rows})
         return list(self._versions)
