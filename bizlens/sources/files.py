@@ -21,26 +21,27 @@ def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", null_v
 
     With ``decimal_comma`` numeric columns are read as text, the comma is
     turned into a point and the text is cast with ``try_cast`` (bad text
-    becomes null instead of failing the job).
+    becomes null instead of failing the job). ``skip_lines`` are left out at
+    the top of every file, before its header.
     """
     if skip_lines or decimal_comma:
         fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-        text = spark.read.text(path)
-        if skip_lines:
-            text = text.withColumn("_i", F.monotonically_increasing_id())
-            first = text.orderBy("_i").limit(skip_lines + 1).select("_i").agg(F.max("_i")).first()[0]
-            text = text.where(F.col("_i") > first).drop("_i")
         string_schema = ", ".join(f"{n} STRING" for n, _ in fields)
-        parsed = text.select(F.from_csv("value", string_schema, {"sep": sep, "nullValue": null_value}).alias("r")).select("r.*")
+        options = {"sep": sep, "nullValue": null_value}
+        if skip_lines:
+            lines = _without_top_lines(spark.read.text(path), skip_lines + 1)
+            parsed = lines.select(F.from_csv("value", string_schema, options).alias("r")).select("r.*")
+        else:
+            parsed = spark.read.options(header=True, **options).schema(string_schema).csv(path)
         out = []
         for name, typ in fields:
             col = F.col(name)
             if decimal_comma and (typ.upper() in ("DOUBLE", "FLOAT") or typ.upper().startswith("DECIMAL")):
                 col = F.translate(col, ",", ".")
             if typ.upper() == "DATE":
-                out.append(F.try_to_date(col, F.lit(date_format)).alias(name))
+                out.append(F.try_to_date(col, date_format).alias(name))
             else:
-                out.append(F.expr(f"try_cast({name} AS {typ})").alias(name) if typ.upper() != "STRING" else col.alias(name))
+                out.append((col if typ.upper() == "STRING" else col.try_cast(typ)).alias(name))
         return parsed.select(*out)
     return (
         spark.read.option("header", True).option("sep", sep).option("nullValue", null_value)
@@ -48,6 +49,21 @@ def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", null_v
     )
 
 
+def _without_top_lines(text: DataFrame, count: int) -> DataFrame:
+    """The non-blank lines of text files without the first ``count`` lines of each.
+
+    Lines of one file block are numbered without gaps, so the first number of
+    each file (one row per file) tells which lines to leave out.
+    """
+    numbered = text.select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    tops = numbered.where(F.col("_block") == 0).groupBy("_file").agg(F.min("_line").alias("_first"))
+    below = (F.col("_block") > 0) | (F.col("_line") >= F.col("_first") + count)
+    return numbered.join(tops, "_file").where(below & (F.trim("value") != "")).select("value")
+
+
 def read_ragged_log(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Ragged delimited lines: short rows are padded with nulls and bad rows kept in ``_corrupt_record``."""
     return (

@@ -1,8 +1,8 @@
 """Streaming and incremental versions of the retail, outbreak, experiment and loan jobs.
 
 Streams read the raw Parquet tables with the file source under declared
-schemas. Late rows are bounded by watermarks, exact repeats are dropped
-with watermark-bounded state, and each micro-batch is merged into a
+schemas. Exact repeats are dropped, with watermark-bounded state or by
+comparison with the rows already counted, and each micro-batch is merged into a
 versioned result table (:class:`VersionedTable`) keyed by the batch id, so
 a restart from the checkpoint neither loses nor double-counts rows.
 """
@@ -108,14 +108,32 @@ def outbreak_latest_stream(spark: SparkSession, data_dir: str, output: str | Non
 AB_STATE = "label string, day date, count long, conversion long"
 
 
-def ab_conversion_stream(spark: SparkSession, data_dir: str, output: str | None = None, late: str = "60 days") -> DataFrame:
-    """Daily conversion per arm and page, kept current from a stream of the experiment log."""
+def ab_conversion_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Daily conversion per arm and page, kept current from a stream of the experiment log.
+
+    Rows count in their own day however late they arrive. Counted rows are
+    kept by day, so a batch is compared only with the days it touches to
+    leave out repeats.
+    """
     base = output or run_path(spark, "ab_conversion_stream")
     state = VersionedTable(spark, f"{base}/daily", AB_STATE)
-    log = with_event_time(read_stream(spark, data_dir, "experiment_log"), "timestamp", late)
+    log = read_stream(spark, data_dir, "experiment_log")
+    columns = log.columns
+    counted = spark.read.schema(log.schema.add("batch", "long").add("day", "date"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.concat_ws("-", "group", "landing_page").alias("label"), F.to_date("timestamp").alias("day")).agg(
+        done = state.committed()
+        if batch_id in done:
+            return
+        day = F.to_date("timestamp")
+        new = batch.distinct()
+        if done:
+            days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]  # bounded by the calendar
+            touched = F.col("day").isin([d for d in days if d]) | F.col("day").isNull()
+            new = new.subtract(counted.parquet(f"{base}/counted").where((F.col("batch") < batch_id) & touched).select(columns))
+        new.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(f"{base}/counted/batch={batch_id}")
+        fresh = counted.parquet(f"{base}/counted").where(F.col("batch") == batch_id)
+        part = fresh.groupBy(F.concat_ws("-", "group", "landing_page").alias("label"), "day").agg(
             F.count(F.lit(1)).alias("count"), F.sum("converted").cast("long").alias("conversion")
         )
         merged = state.latest().unionByName(part).groupBy("label", "day").agg(
@@ -127,52 +145,41 @@ def ab_conversion_stream(spark: SparkSession, data_dir: str, output: str | None
     return state.latest().withColumn("prop", F.col("conversion") / F.col("count"))
 
 
-LOAN_STATE = (
-    "loan_id string, last_period date, status double, last_known_upb double, months_reported long, "
-    "ever_delinquent boolean, zero_balance_code string"
-)
+LOAN_MONTHS = "loan_id string, period date, status double, upb double, zero_balance_code string"
 
 
-def merge_loan_month(old: DataFrame, month_rows: DataFrame) -> DataFrame:
-    """Fold one reporting month into the per-loan state (months arrive in period order)."""
-    m = month_rows.groupBy("loan_id").agg(
-        F.max("monthly_reporting_period").alias("_p"), F.max("current_loan_delinquency_status").alias("_s"),
-        F.max("current_upb").alias("_u"), F.max("zero_balance_code").alias("_z"),
-    )
-    j = old.join(m, "loan_id", "full")
-    seen = F.col("_p").isNotNull()
-    return j.select(
-        "loan_id",
-        F.when(seen, F.col("_p")).otherwise(F.col("last_period")).alias("last_period"),
-        F.when(seen, F.col("_s")).otherwise(F.col("status")).alias("status"),
-        F.coalesce(F.col("_u"), F.col("last_known_upb")).alias("last_known_upb"),
-        (F.coalesce(F.col("months_reported"), F.lit(0)) + F.when(seen, 1).otherwise(0)).alias("months_reported"),
-        (F.coalesce(F.col("ever_delinquent"), F.lit(False)) | F.coalesce(F.col("_s") >= 1, F.lit(False))).alias("ever_delinquent"),
-        F.greatest(F.col("zero_balance_code"), F.col("_z")).alias("zero_balance_code"),
+def loan_months(rows: DataFrame) -> DataFrame:
+    """One row per loan and reporting period with the largest known values; merging rows again changes nothing."""
+    return rows.groupBy("loan_id", "period").agg(*[F.max(c).alias(c) for c in ("status", "upb", "zero_balance_code")])
+
+
+def merge_loan_history(state: VersionedTable, history: DataFrame) -> None:
+    """Merge the loan months that are new or restated into ``state``; without any, it stays as it is."""
+    named = history.select(
+        "loan_id", F.col("monthly_reporting_period").alias("period"), F.col("current_loan_delinquency_status").alias("status"),
+        F.col("current_upb").alias("upb"), "zero_balance_code",
     )
+    old = state.latest()
+    merged = loan_months(old.unionByName(loan_months(named)))
+    if not merged.subtract(old).isEmpty():
+        state.commit(merged, max(state.committed(), default=0) + 1)
 
 
 def loan_current_state_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One current-state row per loan, merged month by month into a versioned state table.
+    """One current-state row per loan, kept by merging monthly performance rows into a versioned table.
 
-    The version of a merge is the month (yyyyMM): a month already committed is
-    skipped on a rerun, and a restart resumes at the first unmerged month.
-    Restated rows belong to their reporting month, so they are merged with it.
+    The table holds one row per loan and reporting period, so a row restated
+    after its month still reaches its loan, and a rerun changes nothing. All
+    months not merged yet go in with one commit; a run stopped before it starts
+    again from the last committed state.
     """
     base = output or run_path(spark, "loan_current_state")
-    state = VersionedTable(spark, f"{base}/state", LOAN_STATE)
-    history = spark.read.schema(SCHEMAS["loan_history"]).parquet(table_path(data_dir, "loan_history")).dropDuplicates()
-    months = [r[0] for r in history.select("monthly_reporting_period").distinct().orderBy("monthly_reporting_period").collect()]
-    done = set(state.committed())
-    for month in months:
-        version = month.year * 100 + month.month
-        if version in done:
-            continue
-        rows = history.where(F.col("monthly_reporting_period") == F.lit(month))
-        merged = merge_loan_month(state.latest(), rows)
-        state.commit(merged, version)
-    cur = state.latest()
-    return cur.select(
-        "loan_id", "last_period", "status", F.col("last_known_upb").alias("current_upb"), "months_reported",
-        "ever_delinquent", "zero_balance_code", F.col("zero_balance_code").isNotNull().alias("closed"),
+    state = VersionedTable(spark, f"{base}/months", LOAN_MONTHS)
+    merge_loan_history(state, spark.read.schema(SCHEMAS["loan_history"]).parquet(table_path(data_dir, "loan_history")))
+    current = state.latest().groupBy("loan_id").agg(
+        F.max("period").alias("last_period"), F.max_by("status", "period").alias("status"),
+        F.max_by("upb", F.when(F.col("upb").isNotNull(), F.col("period"))).alias("current_upb"),
+        F.count("period").alias("months_reported"), F.coalesce(F.bool_or(F.col("status") >= 1), F.lit(False)).alias("ever_delinquent"),
+        F.max("zero_balance_code").alias("zero_balance_code"),
     )
+    return current.withColumn("closed", F.col("zero_balance_code").isNotNull())

@@ -22,6 +22,19 @@ def test_csv_round_trip_and_dialects(spark, small_dir, tmp_path):
     assert tagged.where(tagged.source_file.isNull()).count() == 0
 
 
+def test_decimal_commas_and_lines_above_the_header(spark, tmp_path):
+    for name, close in (("a", "1,5"), ("b", "NA"), ("c", "1234,25")):
+        rows = f"symbol;date;close\n{name};2020-01-02;{close}\n"
+        for folder, top in (("plain", ""), ("noted", "exported by hand\n\n")):
+            (tmp_path / folder).mkdir(exist_ok=True)
+            (tmp_path / folder / f"{name}.csv").write_text(top + rows)
+    for folder, skipped in (("plain", 0), ("noted", 2)):
+        got = files.read_csv(spark, str(tmp_path / folder), SCHEMA, sep=";", skip_lines=skipped, decimal_comma=True)
+        assert sorted((r.symbol, str(r.date), r.close) for r in got.collect()) == [
+            ("a", "2020-01-02", 1.5), ("b", "2020-01-02", None), ("c", "2020-01-02", 1234.25)
+        ]
+
+
 def test_zipped_csv(spark, small_dir, tmp_path):
     pdf = duck(small_dir, "SELECT symbol, CAST(date AS VARCHAR) AS date, close FROM stock_prices")
     z = tmp_path / "a.zip"

@@ -2,6 +2,7 @@ from conftest import assert_same_rows, duck
 
 from bizlens.plans import experiments, outbreak
 from bizlens.streaming import jobs
+from bizlens.streaming.versioned import VersionedTable
 
 REVENUE_SQL = """
 SELECT country, CAST(invoice_date AS DATE) AS invoice_day, sum(quantity * unit_price) AS net_revenue,
@@ -46,3 +47,28 @@ def test_loan_upsert_equals_batch_and_reruns_change_nothing(spark, small_dir, tm
     assert_same_rows(got, duck(small_dir, LOAN_STATE_SQL))
     again = jobs.loan_current_state_upsert(spark, small_dir, out)
     assert_same_rows(again, duck(small_dir, LOAN_STATE_SQL))
+
+
+def test_restated_loan_rows_and_two_dates_in_a_month_reach_the_loan(spark, tmp_path):
+    from datetime import date
+
+    schema = "loan_id string, monthly_reporting_period date, current_loan_delinquency_status double, current_upb double, zero_balance_code string"
+    state = VersionedTable(spark, str(tmp_path / "state"), jobs.LOAN_MONTHS)
+    first = [("a", date(2020, 1, 1), 0.0, 90.0, None), ("a", date(2020, 1, 31), 0.0, 80.0, None)]
+    restated = [("a", date(2020, 1, 1), 2.0, 90.0, None)]
+    for rows in (first, restated, restated):
+        jobs.merge_loan_history(state, spark.createDataFrame(rows, schema))
+    assert sorted((r.period.day, r.status) for r in state.latest().collect()) == [(1, 2.0), (31, 0.0)]
+    assert state.committed() == [1, 2]
+
+
+def test_experiment_rows_count_however_late_and_repeats_once(spark, tmp_path):
+    from datetime import datetime
+
+    schema = "user_id long, timestamp timestamp_ntz, `group` string, landing_page string, converted int"
+    late = (2, datetime(2020, 1, 1, 8), "control", "old_page", 1)
+    new = (1, datetime(2020, 6, 1, 9), "control", "old_page", 0)
+    for rows in ([new], [late], [late, new]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "experiment_log.parquet"))
+    got = jobs.ab_conversion_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted((r.day.month, r["count"], r.conversion) for r in got) == [(1, 1, 1), (6, 1, 0)]
