@@ -7,7 +7,7 @@ The files hold the documents in ascending order of their ids, one row each, and
 the rank table lies beside them.
 
 Null and empty texts hold just the end id. Rows with equal document ids are
-ordered by text, null ids come first. An empty table gives empty files.
+ordered by a hash of their ids, null ids come first. An empty table gives empty files.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.exprs import read_table, whole
-from bizlens.llm.packing import ROWS, encode_documents, wide_ids, with_start
-from bizlens.llm.tokens import tokenizer_path, word_encoder
+from bizlens.llm.packing import encode_documents, wide_ids, with_start
+from bizlens.llm.tokens import tokenizer_path
 from bizlens.session import run_path, ship_package
 
 #: Code lengths (1 to 4) of the four ranks of each control byte.
@@ -46,33 +47,33 @@ def read_code(control: bytes, data: bytes, count: int) -> np.ndarray:
     return four.view("<u4").reshape(-1)
 
 
-def count_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """How often each token id occurs in all texts: at most one row per vocabulary entry."""
-    ship_package(docs.sparkSession)
-    with open(tokenizer_file, encoding="utf-8") as file:
-        source = docs.sparkSession.sparkContext.broadcast(file.read())
+def count_ids(encoded: DataFrame) -> DataFrame:
+    """How often each token id occurs in encoded documents: at most one row per vocabulary entry."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(source.value)
-        kind = f"<u{encoder.width}"
-        seen = np.zeros(encoder.tokenizer.get_vocab_size(), dtype=np.int64)
+        seen = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                texts = batch.slice(first, ROWS).column(0).to_pylist()
-                ids = np.frombuffer(b"".join([encoder.encode(t or "") for t in texts]), dtype=kind)
-                seen += np.bincount(ids, minlength=len(seen))
-                seen[end_id] += len(texts)
+            ids = wide_ids(b"".join(batch.column("ids").to_pylist()), int(batch.column("n_tokens").to_numpy().sum()))
+            found = np.bincount(ids, minlength=len(seen))
+            found[: len(seen)] += seen
+            seen = found
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["id", "n"])
 
-    counted = docs.select(whole().alias("text")).mapInArrow(count, "id long, n long")
+    counted = encoded.select("ids", "n_tokens").mapInArrow(count, "id long, n long")
     return counted.groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 2) -> None:
-    """Write ``path/ranks`` and ``path/documents`` for a table with doc_id and text."""
+    """Write ``path/ranks`` and ``path/documents`` for a table with doc_id and text.
+
+    Texts are encoded once, into the shared folder; counting and ordering read the stored ids.
+    """
     spark = docs.sparkSession
-    counts = count_ids(docs, tokenizer_file, end_id).collect()  # no more rows than the vocabulary has entries
+    scratch = run_path(spark, "token-ids")
+    encode_documents(docs.select(F.col("doc_id").cast("long"), whole().alias("text")), tokenizer_file, end_id).write.parquet(scratch)
+    encoded = spark.read.parquet(scratch)
+    counts = count_ids(encoded).collect()  # no more rows than the vocabulary has entries
     by_rank = np.array([r["id"] for r in sorted(counts, key=lambda r: (-r["n"], r["id"]))], dtype=np.int64)
     spark.createDataFrame([(i, int(x)) for i, x in enumerate(by_rank)], "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, dtype="<u4")
@@ -80,17 +81,21 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     ranks = spark.sparkContext.broadcast(rank_of)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids, counts = batch.column("ids").to_pylist(), batch.column("n_tokens")
-            coded = [write_code(ranks.value[wide_ids(x, n)]) for x, n in zip(ids, counts.to_pylist(), strict=True)]
+            counts = batch.column("n_tokens").to_numpy()
+            coded = [write_code(ranks.value[wide_ids(x, n)]) for x, n in zip(batch.column("ids").to_pylist(), counts, strict=True)]
             control, data = (pa.array([c[k] for c in coded], pa.binary()) for k in (0, 1))
-            columns = [batch.column("doc_id"), counts, batch.column("part"), batch.column("before"), control, data]
+            places = pa.array(before + np.cumsum(counts) - counts)
+            before += int(counts.sum())
+            columns = [batch.column("doc_id"), batch.column("n_tokens"), pa.array(np.full(len(counts), part, np.int32)), places, control, data]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "part", "before", "control", "data"])
 
+    # Beyond the document id, the order only splits many rows that share one.
+    order = ["doc_id", "_hash", "part", "before"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(F.col("doc_id").cast("long"), whole().alias("text")).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = encode_documents(ordered, tokenizer_file, end_id)
-    coded = encoded.mapInArrow(code, "doc_id long, n_tokens long, part int, before long, control binary, data binary")
+    ordered = encoded.withColumn("_hash", F.xxhash64("ids")).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    coded = ordered.select("doc_id", "ids", "n_tokens").mapInArrow(code, "doc_id long, n_tokens long, part int, before long, control binary, data binary")
     coded.write.parquet(f"{path}/documents")
 
 
