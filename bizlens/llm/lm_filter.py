@@ -34,7 +34,7 @@ from bizlens.session import run_path, ship_package
 
 END = np.uint64(0x5851F42D4C957F2D)
 HIGH, LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(32)
-BITS_PER_ITEM, PROBES = 10, 5
+BITS_PER_ITEM, PROBES, MOST_BITS = 10, 5, 1 << 32
 FLUSH = 4_000_000
 WORDS, PAIRS, FOLLOWERS = 1, 2, 3
 
@@ -78,22 +78,29 @@ def _batch(rows: list[tuple[int, int, bytes, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["kind", "bucket", "keys", "counts"])
 
 
-def _positions(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """Bit positions of one level of each key in segments of the given sizes."""
+def _hashes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First hash of one level of each key, and the step to its next one."""
     first = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-    step = mix(first) | np.uint64(1)
-    for i in range(PROBES):
-        yield (first + np.uint64(i) * step) % sizes
+    return first, mix(first) | np.uint64(1)
+
+
+def _position(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bit a hash stands for in a segment of ``sizes`` bits, at most ``MOST_BITS``."""
+    return (hashes >> LOW) * sizes >> LOW
 
 
 def build_segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The filter bits of distinct keys with their counts."""
     levels = np.frexp(counts.astype(np.float64))[1]
-    size = np.uint64(-(-max(64, int(levels.sum()) * BITS_PER_ITEM) // 8) * 8)
-    bits = np.zeros(int(size), dtype=bool)
+    size = -(-max(64, int(levels.sum()) * BITS_PER_ITEM) // 8) * 8
+    if size > MOST_BITS:
+        raise ValueError("a filter segment is too large: raise spark.sql.shuffle.partitions")
+    bits = np.zeros(size, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _positions(keys[levels >= level], level, size):
-            bits[at] = True
+        hashes, step = _hashes(keys[levels >= level], level)
+        for _ in range(PROBES):
+            bits[_position(hashes, np.uint64(size))] = True
+            hashes = hashes + step
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -114,16 +121,17 @@ class CountFilter:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate counts: the middle of the highest level that is present, 0 if none is."""
         where = mix(keys) % np.uint64(len(self.size))
-        start, size = self.start[where], self.size[where]
         out = np.zeros(len(keys))
         live = np.arange(len(keys))
         level = 1
         while len(live):
-            held = np.ones(len(live), dtype=bool)
-            for at in _positions(keys[live], level, size[live]):
-                at += start[live]
-                held &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            live = live[held]
+            hashes, step = _hashes(keys[live], level)
+            for _ in range(PROBES):
+                segment = where[live]
+                at = _position(hashes, self.size[segment]) + self.start[segment]
+                held = np.flatnonzero((self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1)
+                live, step = live[held], step[held]
+                hashes = hashes[held] + step
             out[live] = 1.0 if level == 1 else 1.5 * 2.0 ** (level - 1) - 0.5
             level += 1
         return out
@@ -135,12 +143,17 @@ class NgramModel:
     total: int
     distinct: int
 
-    def log_probability(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """log10 p(token | token before)."""
-        alone = (self.filters[WORDS].counts(tokens) + 1) / (self.total + self.distinct + 1)
-        seen = self.filters[WORDS].counts(before)
-        pair = np.minimum(self.filters[PAIRS].counts(pair_keys(before, tokens)), seen)
-        kinds = np.maximum(self.filters[FOLLOWERS].counts(before >> LOW), 1)
+    def log_probability(self, words: np.ndarray, before: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """log10 p(token | token before), both given as places in the distinct ``words``.
+
+        Every distinct word and pair is looked up once.
+        """
+        count = self.filters[WORDS].counts(words)
+        alone = ((count + 1) / (self.total + self.distinct + 1))[at]
+        seen = count[before]
+        pairs, pair_at = np.unique(pair_keys(words[before], words[at]), return_inverse=True)
+        pair = np.minimum(self.filters[PAIRS].counts(pairs)[pair_at], seen)
+        kinds = np.maximum(self.filters[FOLLOWERS].counts(words >> LOW), 1)[before]
         return np.log10((pair + kinds * alone) / (seen + kinds))
 
 
@@ -237,12 +250,16 @@ def score_texts(docs: DataFrame, training: Column, most_exact: int = 4_000_000)
         exact, counts = table.value
         for batch in batches:
             for first, end, raw, offsets in byte_slices(batch.column("text")):
-                tokens, before, begin = tokens_of(raw, offsets)
-                at = np.minimum(np.searchsorted(exact, tokens), max(len(exact) - 1, 0))
-                found = exact[at] == tokens if len(exact) else np.zeros(len(tokens), dtype=bool)
-                logs = np.zeros(len(tokens))
-                logs[found] = np.log10(counts[at[found]] + 1.0)
-                sums = [np.add.reduceat(x, begin) for x in (found.astype(np.int64), logs, model.value.log_probability(before, tokens))]
+                tokens, _, begin = tokens_of(raw, offsets)
+                words, at = np.unique(tokens, return_inverse=True)
+                before = np.roll(at, 1)
+                before[begin] = np.searchsorted(words, END)
+                place = np.minimum(np.searchsorted(exact, words), max(len(exact) - 1, 0))
+                held = exact[place] == words if len(exact) else np.zeros(len(words), dtype=bool)
+                logs = np.zeros(len(words))
+                logs[held] = np.log10(counts[place[held]] + 1.0)
+                found = held[at]
+                sums = [np.add.reduceat(x, begin) for x in (found.astype(np.int64), logs[at], model.value.log_probability(words, before, at))]
                 open_at = np.concatenate([[0], np.cumsum(np.add.reduceat(~found, begin, dtype=np.int64))])
                 other = pa.ListArray.from_arrays(pa.array(open_at, pa.int32()), pa.array(tokens[~found].view(np.int64)))
                 rows = batch.slice(first, end - first)
