@@ -25,7 +25,6 @@ from bizlens.llm.exprs import ascii_lower, let, read_table, whole
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-CONTEXT_WORDS = 16
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -122,7 +121,7 @@ public-domain|this is free and unencumbered software released into the public do
 zlib|altered source versions must be plainly marked as such
 """
 #: One of these stands in every text that a signature fits.
-TELLTALES = r"licen[cs]|redistribut|permission|gpl|unencumbered|altered source|creative commons|creative\W+commons"
+TELLTALES = r"licen[cs]|redistribut|permission|gpl|unencumbered|altered\W+source|creative commons|creative\W+commons"
 
 FORMS = (  # anchor (empty: the first word of the name), pattern, priority, certainty; n: name, i: identifier
     ("spdx", "spdx licen[cs]e identifier {i}", 4, 1.0),
@@ -147,6 +146,11 @@ def signature_rules() -> list[dict]:
     return rules
 
 
+def longest_signature(rules: list[dict]) -> int:
+    """No signature fits more words than this: every space in a pattern parts two words at most."""
+    return max(r["pattern"].removesuffix("(?= |$)").count(" ") for r in rules) + 1
+
+
 def _split_name(line: str) -> tuple[str, str]:
     rest, ident = line.rsplit("|", 1)
     return rest.split("|", 1)[1], ident
@@ -169,6 +173,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     certainty); ``score`` the largest certainty, 0.6 where only a phrase was found.
     """
     rules = signature_rules()
+    context_words = longest_signature(rules)
     kind = "array<struct<anchor:string,pattern:string,label:string,priority:int,certainty:double>>"
     table = F.from_json(F.lit(json.dumps(rules)), kind)
     anchors = F.split(F.lit("|".join(sorted({r["anchor"] for r in rules}))), r"\|")
@@ -187,7 +192,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
         spots = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda s: F.array_contains(anchors, s["w"]))
 
         def at_spot(s: Column) -> Column:
-            context = F.array_join(F.slice(words, s["i"] + 1, F.lit(CONTEXT_WORDS)), " ")
+            context = F.array_join(F.slice(words, s["i"] + 1, F.lit(context_words)), " ")
 
             def hits(c: Column) -> Column:
                 fit = F.filter(table, lambda r: (r["anchor"] == s["w"]) & F.regexp_like(c, r["pattern"]))

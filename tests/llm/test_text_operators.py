@@ -250,5 +250,12 @@ def test_every_licence_name_is_found_and_contained_ones_are_dropped(spark, docs)
         assert r["n_words"] == len(re.findall(pattern, (r["text"] or "").translate(LOWER)))
 
 
+def test_every_licence_text_is_found_in_its_own_words(spark):
+    texts = [line.split("|") for line in license_scan.TEXTS.strip().splitlines()]
+    rows = [(label, words.replace(" ", between)) for label, words in texts for between in (" ", "\n")]
+    for r in license_scan.scan_licenses(spark.createDataFrame(rows, "label string, text string")).collect():
+        assert (r["label"], len(r["text"].split()) - 1, 1.0) in {(f["label"], f["last_word"], f["certainty"]) for f in r["findings"]}
+
+
 def test_hashes_do_not_depend_on_the_machine():
     assert zlib.crc32(np.array([ngram_join.set_key(np.arange(5, dtype=np.uint64))], "<i8").tobytes()) == 344202803
