@@ -27,8 +27,11 @@ def clean_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def deduplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; texts without words stay."""
-    linked = link_documents(docs)
+    """One document of each group of near copies, the one with the smallest id; texts without words stay.
+
+    Near copies share at least 80 percent of their runs of five words.
+    """
+    linked = link_documents(docs, words=5, percent=80)
     alone = F.when(F.col("component").isNull(), F.col("doc_id"))
     first = linked.groupBy("component", alone.alias("_alone")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("_no"), "doc_id", "text_key")).alias("one"))
     first = first.select(F.col("one.doc_id").alias("_doc"), F.col("one.text_key").alias("_text"))
