@@ -6,7 +6,8 @@ is read in whole passes as often as its target asks for, and the last pass is cu
 exactly at the budget. The same input always gives the same mixture.
 
 Null sources form a source of their own, ordered last. Null and empty texts count
-no words and are never taken. Rows with equal ids are told apart by size.
+no words and are never taken. Rows with equal ids are told apart by size and by any
+further column, such as a hash of the text.
 """
 
 from __future__ import annotations
@@ -55,12 +56,13 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
 def mix_sources(sized: DataFrame, seed: int = 7, **options) -> DataFrame:
     """Add source_size, target and ``taken``, the words the mixture takes from each row.
 
-    ``sized`` needs doc_id, source and size (its words); it should hold no more,
-    because the running sum stores a sorted copy.
+    ``sized`` needs doc_id, source and size (its words); it should hold no more than
+    tells rows apart, because the running sum stores a sorted copy.
     """
+    apart = [c for c in sized.columns if c != "source"]
     targets = source_targets(sized, **options)
-    keyed = sized.withColumn("_key", F.xxhash64("doc_id", "size", F.lit(seed)))
-    summed = running_totals(keyed, [by_source(), "_key", "doc_id", "size"], {"_upto": "size"})
+    keyed = sized.withColumn("_key", F.xxhash64(*apart, F.lit(seed)))
+    summed = running_totals(keyed, [by_source(), "_key", *apart], {"_upto": "size"})
     mixed = summed.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0)).cast("long")

@@ -40,10 +40,16 @@ def deduplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the source mixture takes them; the one cut by a budget counts as taken whole."""
-    mixed = mix_sources(docs.select("doc_id", "source", word_count(whole()).alias("size")))
-    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("_doc")).agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-    joined = docs.join(times, docs["doc_id"].eqNullSafe(F.col("_doc")))
+    """Documents as often as the source mixture takes them; the one cut by a budget counts as taken whole.
+
+    Ids may be null or shared by different texts, so a hash of the text tells documents apart.
+    """
+    text_key = F.xxhash64(whole())
+    mixed = mix_sources(docs.select("doc_id", "source", word_count(whole()).alias("size"), text_key.alias("text_key")))
+    key = [F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("text_key").alias("_text")]
+    times = mixed.where("taken > 0").groupBy(*key).agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+    same = docs["doc_id"].eqNullSafe(F.col("_doc")) & docs["source"].eqNullSafe(F.col("_source")) & (text_key == F.col("_text"))
+    joined = docs.join(times, same)
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 
 
