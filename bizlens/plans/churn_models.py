@@ -8,11 +8,13 @@ with a single ``transform``, so each report is one distributed job.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -93,22 +95,40 @@ def model_path(spark: SparkSession, name: str = "churn_pipeline") -> str:
     return work_path(spark, "models", name)
 
 
+def churn_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model learned from this data folder is saved, however the folder's path is written."""
+    files = load_subscribers(spark, data_dir).inputFiles()
+    folder = min(files).rsplit("/subscribers.parquet", 1)[0] if files else data_dir
+    return model_path(spark, "churn_pipeline-" + hashlib.sha256(folder.encode()).hexdigest()[:16])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def train_churn_model(spark: SparkSession, data_dir: str, path: str | None = None, family: str = "logistic"):
     """Fit recipe and classifier on training subscribers; save the pipeline; return (model, test frame)."""
     subs = labelled(split_frame(load_subscribers(spark, data_dir))).cache()
     train, test = subs.where(F.col("split") == "train"), subs.where(F.col("split") == "test")
     model = fit_pipeline(family, train)
-    model.write().overwrite().save(path or model_path(spark))
+    model.write().overwrite().save(path or churn_model_path(spark, data_dir))
     return model, test
 
 
 def load_or_train(spark: SparkSession, data_dir: str, path: str | None = None) -> PipelineModel:
-    target = path or model_path(spark)
-    try:
+    """The saved model; one is trained only where none was saved yet."""
+    target = path or churn_model_path(spark, data_dir)
+    if path_exists(spark, target):
         return PipelineModel.load(target)
-    except Exception:
-        log.info("no saved churn model at %s; training one", target)
-        return train_churn_model(spark, data_dir, target)[0]
+    log.info("no saved churn model at %s; training one", target)
+    return train_churn_model(spark, data_dir, target)[0]
 
 
 def churn_model_training(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -132,7 +152,7 @@ def churn_model_training(spark: SparkSession, data_dir: str, path: str | None =
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
         F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"),
     )
-    base = path or model_path(spark)
+    base = path or churn_model_path(spark, data_dir)
     metrics.coalesce(1).write.mode("overwrite").json(base + "_test_metrics")
     out.coalesce(1).write.mode("overwrite").option("header", True).csv(base + "_test_predictions")
     return out

@@ -42,6 +42,19 @@ def test_batch_scoring_is_stable_and_row_independent(spark, mid_dir, model_path)
     assert _auc(labels.loc[a.index].churn == "Yes", a.churn_probability) >= 0.75
 
 
+def test_each_data_folder_has_its_own_model(spark, small_dir, mid_dir):
+    small, mid = (churn_models.load_or_train(spark, d).stages[-1].coefficients for d in (small_dir, mid_dir))
+    assert small != mid
+    assert churn_models.load_or_train(spark, f"file:{small_dir}/").stages[-1].coefficients == small
+
+
+def test_an_unreadable_model_is_not_replaced(spark, mid_dir, tmp_path):
+    (tmp_path / "note.txt").write_text("not a model")
+    with pytest.raises(Exception):
+        churn_models.load_or_train(spark, mid_dir, str(tmp_path))
+    assert [p.name for p in tmp_path.iterdir()] == ["note.txt"]
+
+
 def test_explanations(spark, mid_dir, model_path):
     pdp = churn_models.churn_partial_dependence(spark, mid_dir, model_path).toPandas()
     assert set(pdp.feature) == {"tenure", "contract"} and len(pdp) == 13 + 3
