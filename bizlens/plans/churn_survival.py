@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import distributions as dist
+from bizlens.operators.hazards import ConvergenceError, fit_hazards
 from bizlens.operators.survival import kaplan_meier, life_table
 from bizlens.plans.churn import load_subscribers
 
@@ -153,68 +154,10 @@ def cox_terms() -> dict:
     }
 
 
-class ConvergenceError(RuntimeError):
-    """A Newton fit stopped before its convergence criterion was met."""
-
-
-def cox_efron(data: DataFrame, names: list[str], max_iter: int = 50, tol: float = 1e-9):
-    """Cox partial-likelihood fit with Efron ties: (coef, se, loglik).
-
-    ``data`` has ``time``, ``event`` and covariates ``x0..x{p-1}``. Each Newton
-    step aggregates, per distinct time, the weighted sums S0, S1, S2 of all
-    subjects and of the events; risk sets are reverse cumulative sums of
-    those per-time rows (bounded by the number of distinct times).
-    """
-    p = len(names)
-    xs = [F.col(f"x{i}") for i in range(p)]
-    beta = np.zeros(p)
-    prev = None
-    data = data.cache()
-    for it in range(max_iter):
-        eta = sum((F.lit(float(beta[i])) * xs[i] for i in range(p)), F.lit(0.0))
-        w = F.exp(eta)
-        ev = F.col("event") == 1
-        aggs = [F.sum(w).alias("a0"), F.sum(F.when(ev, w).otherwise(0.0)).alias("d0"), F.sum(F.col("event")).alias("d"),
-                F.sum(F.when(ev, eta).otherwise(0.0)).alias("ebx")]
-        aggs += [F.sum(w * xs[i]).alias(f"a1_{i}") for i in range(p)]
-        aggs += [F.sum(F.when(ev, w * xs[i]).otherwise(0.0)).alias(f"d1_{i}") for i in range(p)]
-        aggs += [F.sum(F.when(ev, xs[i]).otherwise(0.0)).alias(f"sx_{i}") for i in range(p)]
-        aggs += [F.sum(w * xs[i] * xs[j]).alias(f"a2_{i}_{j}") for i in range(p) for j in range(i, p)]
-        aggs += [F.sum(F.when(ev, w * xs[i] * xs[j]).otherwise(0.0)).alias(f"d2_{i}_{j}") for i in range(p) for j in range(i, p)]
-        rows = sorted(data.groupBy("time").agg(*aggs).collect(), key=lambda r: -r["time"])
-        s0, s1, s2 = 0.0, np.zeros(p), np.zeros((p, p))
-        ll, grad, hess = 0.0, np.zeros(p), np.zeros((p, p))
-        for r in rows:
-            s0 += r["a0"]
-            s1 += np.array([r[f"a1_{i}"] for i in range(p)])
-            a2 = np.zeros((p, p))
-            d2 = np.zeros((p, p))
-            for i in range(p):
-                for j in range(i, p):
-                    a2[i, j] = a2[j, i] = r[f"a2_{i}_{j}"]
-                    d2[i, j] = d2[j, i] = r[f"d2_{i}_{j}"]
-            s2 += a2
-            d = int(r["d"])
-            if d == 0:
-                continue
-            d0 = r["d0"]
-            d1 = np.array([r[f"d1_{i}"] for i in range(p)])
-            ll += r["ebx"]
-            grad += np.array([r[f"sx_{i}"] for i in range(p)])
-            for k in range(d):
-                f = k / d
-                c0 = s0 - f * d0
-                c1 = s1 - f * d1
-                c2 = s2 - f * d2
-                ll -= math.log(c0)
-                grad -= c1 / c0
-                hess -= c2 / c0 - np.outer(c1, c1) / c0**2
-        if prev is not None and abs(ll - prev) <= tol * abs(ll):
-            cov = np.linalg.inv(-hess)
-            return beta, np.sqrt(np.diag(cov)), ll
-        prev = ll
-        beta = beta - np.linalg.solve(hess, grad)
-    raise ConvergenceError(f"Cox fit did not converge in {max_iter} iterations")
+def cox_efron(data: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
+    """Coefficients, standard errors and log-likelihood; see ``fit_hazards`` for ``data``."""
+    fit = fit_hazards(data, len(names))
+    return fit.coef, np.sqrt(np.diag(fit.cov)), fit.loglik
 
 
 def churn_cox_model(spark: SparkSession, data_dir: str) -> DataFrame:
