@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 _EPS = 1e-15
 _TINY = 1e-300
 
@@ -190,6 +192,38 @@ def f_ppf(p: float, d1: float, d2: float) -> float:
     return _invert(lambda x: f_cdf(x, d1, d2), p, 0.0, 10.0)
 
 
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
+_norm_cdfs = np.vectorize(norm_cdf, otypes=[float])
+
+
+def _range_tail(width: np.ndarray, k: int) -> np.ndarray:
+    """Chance that ``k`` standard normal values span more than each ``width``."""
+    z, weights = 9.0 * _NODES, 9.0 * _WEIGHTS
+    below = _norm_cdfs(z)
+    missed = _norm_cdfs(z - width[:, None]) / below
+    density = np.exp(-(z**2) / 2) / math.sqrt(2 * math.pi)
+    with np.errstate(divide="ignore"):
+        tail = -np.expm1((k - 1) * np.log1p(-np.minimum(missed, 1)))
+    return k * (tail * below ** (k - 1) * density) @ weights
+
+
+def studentized_range_sf(q: float, k: int, df: float) -> float:
+    """Upper tail of the range of ``k`` means over an independent standard error with ``df`` degrees of freedom."""
+    if q <= 0 or k < 2:
+        return 1.0
+    spread = 10 / math.sqrt(2 * df)
+    low, high = max(0.0, 1 - spread), 1 + spread
+    s = low + (high - low) * (_NODES + 1) / 2
+    log_density = (df - 1) * np.log(s) - df * s**2 / 2
+    share = np.exp(log_density - log_density.max()) * _WEIGHTS
+    return min(1.0, float(share @ _range_tail(q * s, k) / share.sum()))
+
+
+def studentized_range_ppf(p: float, k: int, df: float) -> float:
+    """The value that the studentised range stays below with probability ``p``."""
+    return _invert(lambda q: 1 - studentized_range_sf(q, k, df), p, 0.0, 8.0)
+
+
 def holm(pvalues: list[float]) -> list[float]:
     """Holm step-down adjusted p-values, in the input order."""
     m = len(pvalues)

@@ -96,8 +96,8 @@ def _levels_long(subs: DataFrame, cols: list[str]) -> DataFrame:
     ).select("customer_id", "y", "_p.feature", F.coalesce(F.col("_p.level"), F.lit("missing")).alias("level"))
 
 
-def correlation_funnel(subs: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Binarised attributes (quartile bins for numerics, pooled rare levels) and their phi with churn."""
+def attribute_levels(subs: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """(customer_id, y, feature, level): quartile bins for numerics, categories with rare ones pooled."""
     n_all = subs.count()
     cat = _levels_long(subs, CATEGORICAL)
     shares = cat.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("_n"))
@@ -114,7 +114,12 @@ def correlation_funnel(subs: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.when(F.col("x").isNull(), "missing").when(F.col("x") < F.col("q1"), "1").when(F.col("x") < F.col("q2"), "2")
         .when(F.col("x") < F.col("q3"), "3").otherwise("4").alias("level"),
     )
-    allv = cat.unionByName(binned)
+    return cat.unionByName(binned)
+
+
+def correlation_funnel(subs: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Binarised attributes (quartile bins for numerics, pooled rare levels) and their phi with churn."""
+    allv = attribute_levels(subs, min_share)
     per = allv.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("_e"))
     tot = subs.agg(F.count(F.lit(1)).alias("_all_n"), F.sum((F.col("churn") == "Yes").cast("int")).alias("_all_e"))
     out = per.crossJoin(F.broadcast(tot))

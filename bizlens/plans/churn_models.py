@@ -82,13 +82,16 @@ def probability(_unused=None) -> F.Column:
 
 
 def auc_by(scored: DataFrame, groups: list[str], score: str = "p", label: str = "label") -> DataFrame:
-    """ROC AUC per group from mid-ranks (Mann-Whitney), ties counting half."""
-    w = Window.partitionBy(*groups).orderBy(score)
-    ties = Window.partitionBy(*groups, score)
-    r = scored.withColumn("_r", F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
+    """ROC AUC per group: the share of pairs in which the positive scores higher, ties counting half.
+
+    Rows are counted per distinct score; one running sum over all groups replaces a
+    ranking within each, so no task sorts a whole group.
+    """
     pos = F.col(label) == 1
-    n1, n0 = F.count_if(pos), F.count_if(~pos)
-    return r.groupBy(*groups).agg(((F.sum(F.when(pos, F.col("_r"))) - n1 * (n1 + 1) / 2) / (n1 * n0)).alias("auc"))
+    counts = scored.groupBy(*groups, score).agg(F.count_if(pos).alias("_pos"), F.count_if(~pos).alias("_neg"))
+    summed = running_totals(counts, [*groups, score], {"_upto": "_neg"})
+    below = F.sum(F.col("_pos") * (F.col("_upto") - F.col("_neg") / 2)) - F.min(F.col("_upto") - F.col("_neg")) * F.sum("_pos")
+    return summed.groupBy(*groups).agg(F.try_divide(below, F.sum("_pos").cast("double") * F.sum("_neg")).alias("auc"))
 
 
 def model_path(spark: SparkSession, name: str = "churn_pipeline") -> str:

@@ -222,6 +222,46 @@ def sales_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_forecast(gap_fill(load_sales(spark, data_dir)))
 
 
+def rolling_backtest(filled: DataFrame, horizon: int = 13, least: int = 52, window: int = 92) -> DataFrame:
+    """Errors of three simple forecasts over successive holdouts of every series.
+
+    The last ``horizon`` weeks of a series are slice 1, those before them slice 2, and so
+    on while ``least`` weeks remain for training. The last training week of a slice, its
+    origin, carries all that the forecasts need: one window hands it on to the weeks
+    assessed, so every series is sorted and read once for all slices.
+    """
+    series = indexed_series(filled)
+    by_week = Window.partitionBy(*SERIES).orderBy("i")
+    origin = F.struct(
+        (F.col("i") + 1).alias("n_train"), F.col("filled_sales").alias("last"),
+        F.first("filled_sales").over(by_week.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
+        F.avg("filled_sales").over(by_week.rowsBetween(1 - window, 0)).alias("level"),
+    )
+    is_origin = (F.col("i") + 1 >= least) & ((F.col("n") - F.col("i") - 1) % horizon == 0)
+    assessed = series.withColumns({"_origin": F.when(is_origin, origin), "_year_ago": F.lag("filled_sales", 52).over(by_week)})
+    assessed = assessed.withColumn("o", F.last("_origin", ignorenulls=True).over(by_week.rowsBetween(Window.unboundedPreceding, -1)))
+    assessed = assessed.where(F.col("o").isNotNull()).withColumn("_h", F.col("i") + 1 - F.col("o.n_train"))
+    forecasts = {
+        "moving_average": F.col("o.level"),
+        "seasonal_naive": F.col("_year_ago"),
+        "drift": F.col("o.last") + F.col("_h") * (F.col("o.last") - F.col("o.first")) / (F.col("o.n_train") - 1),
+    }
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), (F.col("filled_sales") - f).alias("error")) for m, f in forecasts.items()]))
+    errors = assessed.select(
+        *SERIES, F.col("o.n_train").cast("int").alias("n_train"), "week_date",
+        ((F.col("n") - F.col("o.n_train")) / horizon).cast("int").alias("slice"), each.alias("e"),
+    )
+    return errors.groupBy(*SERIES, "slice", F.col("e.model").alias("model")).agg(
+        F.min("week_date").alias("first_week"), F.first("n_train").alias("n_train"),
+        F.avg(F.abs("e.error")).alias("mae"), F.sqrt(F.avg(F.col("e.error") * F.col("e.error"))).alias("rmse"),
+    )
+
+
+def sales_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest simple forecasts of every sales series from successive origins."""
+    return rolling_backtest(gap_fill(load_sales(spark, data_dir)))
+
+
 def forecast_accuracy(filled: DataFrame, forecasts: DataFrame, horizon: int = 13) -> DataFrame:
     """MAE, RMSE, MAPE, SMAPE, MASE and squared correlation of holdout forecasts per series."""
     e = F.col("actual") - F.col("forecast")

@@ -128,6 +128,40 @@ def rolling_market_correlation(spark: SparkSession, data_dir: str, width: int =
     )
 
 
+def rolling_regression(df: DataFrame, key: str, order: str, y: str, x: tuple[str, str], width: int) -> DataFrame:
+    """Least squares of ``y`` on two columns and an intercept over each row and the ``width - 1`` before it.
+
+    Adds a coefficient per column, the ``fitted`` value of the current row and
+    ``r_squared``. The sums are centred within each frame, so large levels such as
+    volumes or day numbers cost no precision. Coefficients are null where the two
+    columns do not determine them.
+    """
+    by_order = Window.partitionBy(key).orderBy(order)
+    frame = by_order.rowsBetween(-(width - 1), 0)
+    a, b = x
+    moments = {"_n": F.count(F.lit(1)).over(frame)}
+    moments |= {f"_m_{c}": F.avg(c).over(frame) for c in (a, b, y)}
+    moments |= {f"_{p}_{q}": F.covar_pop(p, q).over(frame) for p, q in ((a, a), (b, b), (y, y), (a, b), (a, y), (b, y))}
+    full = df.withColumns(moments).where(F.col("_n") == width)
+    aa, bb, yy, ab, ay, by = (F.col(f"_{p}_{q}") for p, q in ((a, a), (b, b), (y, y), (a, b), (a, y), (b, y)))
+    det = aa * bb - ab * ab
+    solved = det > 1e-11 * aa * bb
+    slopes = {f"{a}_coef": F.when(solved, (bb * ay - ab * by) / det), f"{b}_coef": F.when(solved, (aa * by - ab * ay) / det)}
+    sa, sb = F.col(f"{a}_coef"), F.col(f"{b}_coef")
+    return full.withColumns(slopes).withColumns({
+        "fitted": F.col(f"_m_{y}") + sa * (F.col(a) - F.col(f"_m_{a}")) + sb * (F.col(b) - F.col(f"_m_{b}")),
+        "r_squared": F.when(yy > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (sa * ay + sb * by) / yy)) + sa * 0),
+    }).drop(*moments)
+
+
+def rolling_price_regression(spark: SparkSession, data_dir: str, width: int = 90) -> DataFrame:
+    """How each symbol's price moves with volume and time over the last ``width`` trading days."""
+    prices = distinct_rows(read_table(spark, data_dir, "stock_prices")).where(F.col("adjusted").isNotNull())
+    prices = prices.select("symbol", "date", "adjusted", F.col("volume").cast("double").alias("volume"), F.unix_date("date").cast("double").alias("day"))
+    fitted = rolling_regression(prices, "symbol", "date", "adjusted", ("volume", "day"), width)
+    return fitted.select("symbol", "date", "volume_coef", "day_coef", "fitted", "r_squared")
+
+
 def pair_moments(series: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Common-time sums for every ordered pair of series (blocked, no per-date pair lists)."""
     vals = {

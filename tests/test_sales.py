@@ -47,3 +47,27 @@ def test_dickey_fuller_matches_numpy(spark, mid_dir):
         assert np.isclose(row.adf_stat, beta[2] / se, rtol=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_rolling_backtest_equals_a_loop_over_slices(spark, small_dir):
+    filled = sales.gap_fill(sales.load_sales(spark, small_dir))
+    got = {(r["store"], r["dept"], r["slice"], r["model"]): r for r in sales.rolling_backtest(filled).collect()}
+    wanted = 0
+    for (store, dept), series in filled.toPandas().sort_values("week_date").groupby(["store", "dept"]):
+        y, weeks = series.filled_sales.to_numpy(), series.week_date.to_numpy()
+        for number in range(1, len(y)):
+            n = len(y) - 13 * number
+            if n < 52:
+                break
+            actual, train = y[n : n + 13], y[:n]
+            forecasts = {
+                "moving_average": np.full(13, train[-92:].mean()),
+                "seasonal_naive": y[n - 52 : n - 39],
+                "drift": train[-1] + np.arange(1, 14) * (train[-1] - train[0]) / (n - 1),
+            }
+            for model, f in forecasts.items():
+                row = got[store, dept, number, model]
+                assert (row["n_train"], row["first_week"]) == (n, weeks[n])
+                assert np.isclose(row["mae"], np.abs(actual - f).mean()) and np.isclose(row["rmse"], np.sqrt(((actual - f) ** 2).mean()))
+                wanted += 1
+    assert wanted == len(got) > 0

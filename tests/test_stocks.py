@@ -32,3 +32,25 @@ def test_frontier_weights_are_long_only_and_sum_to_one(spark, mid_dir):
     # Portfolio return meets its target where the target is attainable.
     per = got.groupby("target_return").exp_return.first()
     assert np.allclose(per.index, per.values, atol=1e-6)
+
+
+def test_rolling_regression_equals_numpy(spark):
+    rng = np.random.default_rng(6)
+    n = 160
+    day, volume = np.arange(16000.0, 16000 + n), np.round(rng.lognormal(15, 1, n))
+    frames = {"free": (volume, 20 + 1e-7 * volume + 0.1 * day + rng.normal(size=n)), "flat": (np.full(n, 7e6), day * 2.0), "line": (1e6 + 5 * day, day), "still": (volume, np.full(n, 12.5))}
+    rows = [(name, float(d), float(v), float(y)) for name, (vs, ys) in frames.items() for d, v, y in zip(day, vs, ys)]
+    table = spark.createDataFrame(rows, "symbol string, day double, volume double, adjusted double")
+    got = stocks.rolling_regression(table, "symbol", "day", "adjusted", ("volume", "day"), 90).toPandas()
+    assert (got.groupby("symbol").size() == n - 89).all()
+    columns = ["volume_coef", "day_coef", "fitted", "r_squared"]
+    assert got[got.symbol.isin(["flat", "line"])][columns].isna().all().all()
+    still = got[got.symbol == "still"]
+    assert still.r_squared.isna().all() and np.allclose(still.fitted, 12.5)
+    for end, row in enumerate(got[got.symbol == "free"].sort_values("day").itertuples(), 90):
+        part = slice(end - 90, end)
+        v, d, y = volume[part], day[part], frames["free"][1][part]
+        x = np.column_stack([np.ones(90), (v - v.mean()) / v.std(), d - d.mean()])
+        b = np.linalg.lstsq(x, y, rcond=None)[0]
+        wanted = [b[1] / v.std(), b[2], x[-1] @ b, 1 - ((y - x @ b) ** 2).sum() / ((y - y.mean()) ** 2).sum()]
+        assert np.allclose([getattr(row, c) for c in columns], wanted, rtol=1e-7)
