@@ -90,6 +90,7 @@ def interaction_screen(subs: DataFrame) -> DataFrame:
     ``subs`` needs fold and the subscriber columns.
     """
     ship_package(subs.sparkSession)
+    subs = subs.cache()
     levels = attribute_levels(subs).groupBy("customer_id", "y").agg(F.sort_array(F.collect_list(F.struct("feature", "level"))).alias("l"))
     levels = levels.join(subs.select("customer_id", "fold"), "customer_id")
     pairs = F.flatten(F.transform("l", lambda p, i: F.transform(F.slice("l", i + 2, F.size("l")), lambda q: F.struct(
