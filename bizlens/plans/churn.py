@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType
 from bizlens.functions.distributions import chi2_sf
 from bizlens.operators.quantiles import exact_quantiles, group_positions
 from bizlens.sources import distinct_rows, read_table
-from bizlens.session import ship_package
+from bizlens.session import result_path, ship_package, store
 
 # Categorical subscriber attributes, in table order.
 CATEGORICAL = [
@@ -230,13 +230,9 @@ def apply_target_encoding(df: DataFrame, table: DataFrame, prior: float, variabl
 
 
 def churn_target_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Target encoding of contract, internet service and payment method from training subscribers."""
+    """Target encoding of contract, internet service and payment method from training subscribers; the table is saved."""
     train = split_frame(load_subscribers(spark, data_dir)).where(F.col("split") == "train")
-    table = target_encoding(train)
-    if output is not None:
-        table.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return table
+    return store(target_encoding(train), output or result_path(spark, data_dir, "churn_encoding"))
 
 
 SUBS_SQL = "SELECT DISTINCT * FROM subscribers"

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from bizlens.operators.ordering import running_totals
 from bizlens.plans.churn import CATEGORICAL, NUMERIC, fold_frame, load_subscribers, split_frame
 from bizlens.plans.churn_recipe import ChurnRecipe
-from bizlens.session import run_path, ship_package, work_path
+from bizlens.session import result_path, run_path, ship_package, store, work_path
 
 log = logging.getLogger(__name__)
 
@@ -170,10 +170,7 @@ def churn_batch_scoring(spark: SparkSession, data_dir: str, path: str | None = N
     """Score every subscriber with the saved pipeline (never refitted at scoring time)."""
     model = load_or_train(spark, data_dir, path)
     scores = score_subscribers(model, load_subscribers(spark, data_dir))
-    if output is not None:
-        scores.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return scores
+    return store(scores, output or result_path(spark, data_dir, "churn_scores"))
 
 
 FAMILIES = ["logistic", "decision_tree", "random_forest", "boosted_trees", "neural_net"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators.ordering import running_totals
 from bizlens.sources import read_table
-from bizlens.session import ship_package
+from bizlens.session import result_path, ship_package, store
 
 # Stop words removed from the token table.
 STOP_WORDS = [
@@ -48,12 +48,8 @@ def tokens(essays: DataFrame) -> DataFrame:
 
 
 def essay_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Lower-case word tokens per profile without stop words, HTML, links or digits."""
-    t = tokens(load_essays(spark, data_dir))
-    if output is not None:
-        t.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return t
+    """Lower-case word tokens per profile without stop words, HTML, links or digits, written as a table."""
+    return store(tokens(load_essays(spark, data_dir)), output or result_path(spark, data_dir, "essay_tokens"))
 
 
 def term_counts(tok: DataFrame, top: int = 100) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators.ordering import average_rank, running_totals
 from bizlens.plans.churn_stats import cross_products
+from bizlens.session import result_path, store
 from bizlens.sources import read_table
 
 FEATURES = [f"v{i}" for i in range(1, 29)] + ["amount"]
@@ -129,11 +130,9 @@ def balanced_sample(payments: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def fraud_balanced_sample(spark: SparkSession, data_dir: str, seed: int = 42, output: str | None = None) -> DataFrame:
-    """Every fraud and an equal number of seeded-hash-drawn non-frauds."""
-    sample = balanced_sample(load_payments(spark, data_dir), seed)
-    if output is not None:
-        sample.withColumn("seed", F.lit(seed)).write.mode("overwrite").parquet(output)
-    return sample
+    """Every fraud and an equal number of seeded-hash-drawn non-frauds, written with the seed."""
+    sample = balanced_sample(load_payments(spark, data_dir), seed).withColumn("seed", F.lit(seed))
+    return store(sample, output or result_path(spark, data_dir, "fraud_sample")).drop("seed")
 
 
 def reconstruction_error(payments: DataFrame, n_components: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import result_path, store
 from bizlens.sources import distinct_rows, read_table
 
 OUT_COLS = [
@@ -50,14 +51,11 @@ def load_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_profile_preparation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Prepared indicator table; with ``output`` it is checked for key uniqueness and written."""
-    prepared = load_prepared(spark, data_dir)
-    if output is not None:
-        if duplicate_keys(prepared).limit(1).count():
-            raise ValueError("(ind_id, code, year) is not unique after source precedence")
-        prepared.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return prepared
+    """Prepared indicator table, checked for key uniqueness and written."""
+    prepared = load_prepared(spark, data_dir).cache()
+    if not duplicate_keys(prepared).isEmpty():
+        raise ValueError("(ind_id, code, year) is not unique after source precedence")
+    return store(prepared, output or result_path(spark, data_dir, "indicator_profiles"))
 
 
 def _with_region(prepared: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import result_path, store
 from bizlens.sources import read_table
 
 KEY = ["country", "province", "date"]
@@ -71,16 +72,13 @@ def check_country_totals(latest: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def outbreak_daily_indicators(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Daily indicators per country; optionally overwrites ``output`` and checks the totals."""
+    """Daily indicators per country; the totals are checked and the table is replaced."""
     latest = load_latest(spark, data_dir).cache()
-    daily = daily_indicators(latest)
-    if output is not None:
-        bad = check_country_totals(latest, daily).count()
-        if bad:
-            raise ValueError(f"country totals differ from the reports on {bad} dates")
-        daily.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return daily
+    daily = daily_indicators(latest).cache()
+    bad = check_country_totals(latest, daily).count()
+    if bad:
+        raise ValueError(f"country totals differ from the reports on {bad} dates")
+    return store(daily, output or result_path(spark, data_dir, "outbreak_daily"))
 
 
 def outbreak_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:

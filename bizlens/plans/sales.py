@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.session import ship_package
+from bizlens.session import result_path, ship_package, store
 from bizlens.operators.quantiles import exact_quantiles, group_positions
 from bizlens.sources import distinct_rows, read_table
 
@@ -157,8 +157,10 @@ def outlier_fence(sales: DataFrame, k: float = 3.0):
 
 
 def sales_outlier_fence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly sales kept inside quartile fences three IQRs wide, per department."""
-    return outlier_fence(load_sales(spark, data_dir))[0]
+    """Weekly sales kept inside quartile fences three IQRs wide; how many rows each department lost is written."""
+    kept, removed = outlier_fence(load_sales(spark, data_dir))
+    store(removed, result_path(spark, data_dir, "sales_outliers_removed"))
+    return kept
 
 
 def sales_type_year_pivot(spark: SparkSession, data_dir: str, years=(2021, 2022, 2023)) -> DataFrame:
@@ -406,8 +408,10 @@ def robust_moments(sales: DataFrame, trim: float = 0.05):
 
 
 def sales_robust_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robust centre and spread of weekly sales per department."""
-    return robust_moments(load_sales(spark, data_dir))[0]
+    """Robust centre and spread of weekly sales per department; every week's robust z-score is written."""
+    moments, scored = robust_moments(load_sales(spark, data_dir))
+    store(scored, result_path(spark, data_dir, "sales_robust_scores"))
+    return moments
 
 
 # Reference SQL (DuckDB) for the exact sales reports.

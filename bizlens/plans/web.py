@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators.quantiles import exact_quantiles
+from bizlens.session import result_path, shared_dir, store
 from bizlens.sources import distinct_rows, read_table
 
 SESSION = ["full_visitor_id", "visit_id"]
@@ -60,13 +61,9 @@ def flatten_hits(sessions: DataFrame) -> DataFrame:
 
 
 def session_hits_flatten(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One row per hit (sessions without hits keep one row); optionally written partitioned by date."""
+    """One row per hit (sessions without hits keep one row), written partitioned by date."""
     flat = flatten_hits(load_sessions(spark, data_dir))
-    if output is not None:
-        flat.write.mode("overwrite").partitionBy("date").parquet(output)
-        back = spark.read.parquet(output)
-        return back.select(*flat.columns)
-    return flat
+    return store(flat, output or result_path(spark, data_dir, "session_hits"), "date")
 
 
 def daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +117,34 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("from_path", "to_path", "n", (F.col("n") / F.sum("n").over(leaving)).alias("probability"))
 
 
+def likeliest_routes(transitions: DataFrame, clicks: int = 4) -> DataFrame:
+    """The likeliest route of up to ``clicks`` transitions between every two pages, and the clicks of the shortest.
+
+    ``transitions`` needs from_path, to_path and probability. Each round makes the best
+    routes so far one click longer and keeps one route per pair of pages: a likeliest
+    route starts with a likeliest one, so all others can go.
+    """
+    shared_dir(transitions.sparkSession)
+    steps = transitions.where("from_path IS NOT NULL AND to_path IS NOT NULL AND from_path <> to_path")
+    steps = steps.select("from_path", "to_path", "probability").checkpoint()
+    onward = steps.select(F.col("from_path").alias("to_path"), F.col("to_path").alias("_next"), F.col("probability").alias("_p"))
+    best = steps.select("from_path", "to_path", F.lit(1).alias("n_clicks"), "probability", F.array("from_path", "to_path").alias("route"))
+    for n in range(2, clicks + 1):
+        longer = best.join(onward, "to_path").where(F.col("_next") != F.col("from_path")).select(
+            "from_path", F.col("_next").alias("to_path"), F.lit(n).alias("n_clicks"), (F.col("probability") * F.col("_p")).alias("probability"),
+            F.concat("route", F.array("_next")).alias("route"),
+        )
+        likeliest = F.max(F.struct("probability", -F.size("route"), "route"))
+        best = best.union(longer).groupBy("from_path", "to_path").agg(F.min("n_clicks").alias("n_clicks"), likeliest.alias("r"))
+        best = best.select("from_path", "to_path", "n_clicks", "r.probability", "r.route")
+    return best
+
+
+def page_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the pages reached within four clicks and the likeliest route to each."""
+    return likeliest_routes(page_transitions(spark, data_dir))
+
+
 SESSIONS_SQL = "SELECT DISTINCT * FROM web_sessions"
 
 CONVERTING_PATHS_SQL = f"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -50,6 +51,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "bizlens", *parts])
 
 
+def result_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job over ``data_dir`` keeps its table ``name``; the next run of the job replaces it."""
+    return work_path(spark, "tables", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16], name)
+
+
+def store(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a result table, replacing an earlier one, and read it back."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared folder for one run of a job."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -63,3 +63,20 @@ def test_permutation_and_bootstrap_close_to_exact(spark, mid_dir):
     bs = [rng.choice(t, len(t)).mean() - rng.choice(c, len(c)).mean() for _ in range(20000)]
     assert abs(boot.ci_low - np.quantile(bs, 0.025)) < 0.25 * se
     assert abs(boot.ci_high - np.quantile(bs, 0.975)) < 0.25 * se
+
+
+def test_likeliest_routes_equal_all_chains(spark):
+    chances = {("a", "b"): 0.5, ("a", "c"): 0.1, ("a", "a"): 0.4, ("b", "c"): 0.9, ("b", "a"): 0.1, ("c", "d"): 1.0, ("d", "e"): 0.5, ("d", "b"): 0.5, ("e", "f"): 1.0, ("f", "g"): 1.0}
+    rows = [(a, b, 1, p) for (a, b), p in chances.items()] + [("a", None, 1, 0.2), (None, "b", 1, 1.0)]
+    got = {(r["from_path"], r["to_path"]): r for r in web.likeliest_routes(spark.createDataFrame(rows, "from_path string, to_path string, n long, probability double")).collect()}
+    chains, best, clicks = {(p,): 1.0 for p in "abcdefg"}, {}, {}
+    for n in range(1, 5):
+        chains = {(*c, b): p * q for c, p in chains.items() for (a, b), q in chances.items() if a == c[-1]}
+        for c, p in chains.items():
+            ends = c[0], c[-1]
+            best[ends], clicks[ends] = max(p, best.get(ends, 0)), clicks.get(ends, n)
+    assert set(got) == {e for e in best if e[0] != e[1]}
+    for ends, r in got.items():
+        route = r["route"]
+        assert r["n_clicks"] == clicks[ends] and abs(r["probability"] - best[ends]) < 1e-12
+        assert (route[0], route[-1]) == ends and abs(np.prod([chances[s] for s in zip(route, route[1:])]) - best[ends]) < 1e-12
