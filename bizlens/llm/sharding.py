@@ -6,8 +6,9 @@ full. The slot-to-shard map is a small table with a version. Adding a shard edit
 the map: slots move to the new shard, all others stay, and records never need to
 be hashed anew.
 
-Null keys and texts hash like any other value. Identical rows share a slot. An
-empty table gives an empty result and a map without load.
+A record's slot is drawn from its key and its place in the table, so that equal rows
+spread as well, and is stored with the record. Null keys and texts hash like any other
+value. An empty table gives an empty result and a map without load.
 """
 
 from __future__ import annotations
@@ -25,6 +26,14 @@ def virtual_slot(*keys: Column, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
 
+def store_records(sized: DataFrame, path: str, slots: int = SLOTS) -> DataFrame:
+    """Write every record with its virtual slot, and read them back."""
+    slot = virtual_slot(*[F.col(c) for c in sized.columns], F.monotonically_increasing_id(), slots=slots)
+    dealt = sized.withColumn("virtual_slot", slot)
+    dealt.write.parquet(path)
+    return sized.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
 def slot_loads(records: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Rows and bytes of every virtual slot, empty ones included: always ``slots`` rows."""
     used = records.groupBy("virtual_slot").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("size").alias("n_bytes"))
@@ -89,11 +98,11 @@ def place_records(records: DataFrame, slot_map: DataFrame, loads: DataFrame) ->
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """A shard of near equal bytes for every document, and the one it has after a shard is added."""
     text = whole()
-    records = read_table(spark, data_dir, "documents").select(
+    path = run_path(spark, "slot-map")
+    sized = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    records = records.withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("text_crc32")))
-    path = run_path(spark, "slot-map")
+    records = store_records(sized, f"{path}/records")
     slot_loads(records).coalesce(1).write.parquet(f"{path}/loads")
     loads = spark.read.parquet(f"{path}/loads")
     first = store_map(assign_slots(loads, shards), f"{path}/map", 1)

@@ -108,6 +108,17 @@ def test_shards_are_even_and_gapless_and_grow_into_the_new_one(docs):
     assert first.join(grown, "virtual_slot").where("later != shard and later != 4").count() == 0
 
 
+def test_equal_rows_spread_over_all_shards(spark, tmp_path, empty):
+    mixed = spark.range(20000).select(F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(7).alias("doc_id"), F.lit(100).cast("long").alias("size"), F.lit(1).cast("long").alias("text_crc32"))
+    records = sharding.store_records(mixed, str(tmp_path / "records"))
+    loads = sharding.slot_loads(records)
+    placed = sharding.place_records(records, sharding.assign_slots(loads, 24), loads)
+    sizes = [r["count"] for r in placed.groupBy("shard").count().collect()]
+    assert sum(sizes) == 20000 and len(sizes) == 24 and max(sizes) - min(sizes) <= 10
+    nothing = empty.select("doc_id", F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("text_crc32"))
+    assert sharding.store_records(nothing, str(tmp_path / "none")).count() == 0
+
+
 def test_mixture_meets_water_filled_targets(docs, empty):
     sized = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long").alias("size"))
     rows = mixing.mix_sources(sized).collect()
