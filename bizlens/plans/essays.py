@@ -52,6 +52,17 @@ def essay_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     return store(tokens(load_essays(spark, data_dir)), output or result_path(spark, data_dir, "essay_tokens"))
 
 
+def essay_hashed_terms(spark: SparkSession, data_dir: str, buckets: int = 1024) -> DataFrame:
+    """Signed word counts of every profile in a fixed number of hash buckets; each word's bucket and sign are written."""
+    words = tokens(load_essays(spark, data_dir))
+    digest = F.md5(F.col("token").cast("binary"))
+    bucket = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % buckets).cast("int")
+    sign = F.when(F.substring(digest, 9, 1) < "8", 1).otherwise(-1)
+    hashed = words.withColumns({"bucket": bucket, "sign": sign})
+    store(hashed.select("token", "bucket", "sign").distinct(), result_path(spark, data_dir, "essay_term_buckets"))
+    return hashed.groupBy("profile", "bucket").agg(F.sum(F.col("sign") * F.col("n")).alias("value"), F.count_distinct("token").alias("n_tokens"))
+
+
 def term_counts(tok: DataFrame, top: int = 100) -> DataFrame:
     df = tok.groupBy("token").agg(F.count(F.lit(1)).alias("doc_freq"))
     best = df.orderBy(F.col("doc_freq").desc(), F.col("token")).limit(top)

@@ -1,14 +1,16 @@
-"""Do loan groups differ? Pairwise tests on means and on ranks."""
+"""Which loan groups differ, and which numbers go with default."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import distributions as dist
 from bizlens.operators.ordering import running_totals
+from bizlens.plans.loans import delinquency_labels
+from bizlens.plans.models import LOAN_NUMERIC
 from bizlens.sources import read_table
 
 
@@ -67,3 +69,39 @@ def loan_rate_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loan purposes differ in interest rate."""
     rows = group_tests(read_table(spark, data_dir, "loans"), "loan_purpose", "orig_interest_rate")
     return spark.createDataFrame(rows, "group_a string, group_b string, diff double, ci_low double, ci_high double, p_tukey double, w double, p_rank_sum double")
+
+
+def drivers(df: DataFrame, features: list[str], target: str, most: float = 0.75) -> list[tuple]:
+    """Features by the size of their correlation with ``target``, without those that repeat a better one.
+
+    One aggregate gives all correlations, each over the rows that hold both values.
+    """
+    names = [target, *features]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
+    known = df.select(*[F.col(c).cast("double").alias(c) for c in names])
+
+    def correlation(a: str, b: str) -> Column:
+        spread = F.stddev_pop(F.when(F.col(b).isNotNull(), F.col(a))) * F.stddev_pop(F.when(F.col(a).isNotNull(), F.col(b)))
+        return F.try_divide(F.covar_pop(a, b), spread)
+
+    row = known.agg(*[F.count(c).alias(f"n_{c}") for c in features], *[correlation(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
+    found = {frozenset(pair): row[f"c{i}"] for i, pair in enumerate(pairs)}
+
+    def size(a: str, b: str) -> float:
+        return abs(found[frozenset((a, b))] or 0.0)
+
+    unknown = {f for f in features if found[frozenset((target, f))] is None}
+    ranked = sorted(features, key=lambda f: (f in unknown, -round(size(target, f), 10), f))
+    kept, rows = [], []
+    for rank, feature in enumerate(ranked, 1):
+        repeated = next((k for k in kept if size(k, feature) > most), None) if feature not in unknown else None
+        stays = feature not in unknown and repeated is None
+        kept += [feature] if stays else []
+        rows.append((feature, row[f"n_{feature}"], found[frozenset((target, feature))], rank, stays, repeated))
+    return rows
+
+
+def loan_default_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric acquisition features by their correlation with default, without near repeats."""
+    rows = drivers(delinquency_labels(spark, data_dir), LOAN_NUMERIC, "target")
+    return spark.createDataFrame(rows, "feature string, n bigint, correlation double, rank int, kept boolean, collinear_with string")

@@ -8,11 +8,14 @@ distributed order statistics of :mod:`bizlens.operators.quantiles`.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.functions import distributions as dist
 from bizlens.session import result_path, ship_package, store
 from bizlens.operators.quantiles import exact_quantiles, group_positions
 from bizlens.sources import distinct_rows, read_table
@@ -264,6 +267,58 @@ def sales_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_backtest(gap_fill(load_sales(spark, data_dir)))
 
 
+def holiday_uplifts(sales: DataFrame) -> DataFrame:
+    """Sales of each holiday week above the mean of the ordinary weeks right before and after it."""
+    by_week = Window.partitionBy(*SERIES).orderBy("week_date")
+    week = F.struct("week_date", "is_holiday", "weekly_sales")
+    beside = sales.where("weekly_sales IS NOT NULL").withColumns({"_a": F.lag(week).over(by_week), "_b": F.lead(week).over(by_week)})
+
+    def ordinary(w: str) -> Column:
+        near = (F.abs(F.datediff(f"{w}.week_date", "week_date")) == 7) & ~F.col(f"{w}.is_holiday")
+        return F.when(near, F.col(f"{w}.weekly_sales"))
+
+    a, b = ordinary("_a"), ordinary("_b")
+    level = F.coalesce((a + b) / 2, a, b)
+    return beside.where("is_holiday").select(*SERIES, "week_date", (F.col("weekly_sales") - level).alias("uplift")).where("uplift IS NOT NULL")
+
+
+def _one_sample_t(batches):
+    """The t test of a mean of 0 from n, mean_uplift and sd."""
+    for stats in batches:
+        rows = []
+        for dept, n, mean, sd in stats.itertuples(index=False):
+            if n < 2 or not sd > 0:
+                rows.append((dept, n, mean, None, n - 1, None, None, None, None))
+                continue
+            error = sd / math.sqrt(n)
+            t, reach = mean / error, dist.t_ppf(0.975, n - 1) * error
+            rows.append((dept, n, mean, t, n - 1, dist.t_two_sided(t, n - 1), dist.t_sf(t, n - 1), mean - reach, mean + reach))
+        yield pd.DataFrame(rows, columns=["dept", "n", "mean_uplift", "t", "df", "p_two_sided", "p_greater", "ci_low", "ci_high"])
+
+
+def uplift_tests(uplifts: DataFrame) -> DataFrame:
+    ship_package(uplifts.sparkSession)
+    stats = uplifts.groupBy("dept").agg(F.count("*").alias("n"), F.avg("uplift").alias("mean_uplift"), F.coalesce(F.stddev_samp("uplift"), F.lit(0.0)).alias("sd"))
+    return stats.mapInPandas(_one_sample_t, "dept int, n bigint, mean_uplift double, t double, df int, p_two_sided double, p_greater double, ci_low double, ci_high double")
+
+
+def holiday_sales_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test per department whether holiday weeks sell more than the weeks around them."""
+    return uplift_tests(holiday_uplifts(load_sales(spark, data_dir)))
+
+
+def sales_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's sales by month and by week of the year, relative to the level of each series."""
+    sales = load_sales(spark, data_dir).where("weekly_sales IS NOT NULL")
+    level = F.avg("weekly_sales").over(Window.partitionBy(*SERIES))
+    parts = F.array(F.struct(F.lit("month").alias("feature"), F.month("week_date").alias("value")), F.struct(F.lit("week").alias("feature"), F.weekofyear("week_date").alias("value")))
+    indexed = sales.withColumn("_level", level).where("_level > 0").select("dept", (F.col("weekly_sales") / F.col("_level")).alias("index"), F.inline(parts)).cache()
+    keys = ["dept", "feature", "value"]
+    spread = exact_quantiles(indexed, keys, "index", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    ends = indexed.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("index").alias("mean"), F.min("index").alias("min"), F.max("index").alias("max"))
+    return ends.join(spread, keys).select(*keys, "n", "mean", "min", "q1", "median", "q3", "max")
+
+
 def forecast_accuracy(filled: DataFrame, forecasts: DataFrame, horizon: int = 13) -> DataFrame:
     """MAE, RMSE, MAPE, SMAPE, MASE and squared correlation of holdout forecasts per series."""
     e = F.col("actual") - F.col("forecast")

@@ -214,9 +214,8 @@ def pair_portfolio_risk(spark: SparkSession, data_dir: str, weights=(0.25, 0.5,
     )
     a = single.select(F.col("symbol").alias("symbol_a"), F.col("mu").alias("mu_a"), F.col("var").alias("var_a"))
     b = single.select(F.col("symbol").alias("symbol_b"), F.col("mu").alias("mu_b"), F.col("var").alias("var_b"))
-    # Candidate pairs are those with a common year; a pair seen together in a
-    # single year gets a null covariance and hence null risk figures.
-    full = pairs.join(a, "symbol_a").join(b, "symbol_b")
+    # A pair without two common years has no covariance and hence no risk figures.
+    full = a.join(b, F.col("symbol_a") < F.col("symbol_b")).join(pairs, ["symbol_a", "symbol_b"], "left")
     wa = F.explode(F.array(*[F.lit(float(w)) for w in weights])).alias("weight_a")
     staged = full.select("*", wa)
     wb = 1 - F.col("weight_a")
@@ -310,10 +309,10 @@ c AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b,
              CASE WHEN count(*) >= 2 THEN covar_samp(a.period_return, b.period_return) END AS cov
       FROM y a JOIN y b ON a.yr = b.yr AND a.symbol < b.symbol GROUP BY ALL),
 w AS (SELECT * FROM (VALUES (0.25), (0.5), (0.75)) t(weight_a)),
-f AS (SELECT c.symbol_a, c.symbol_b, w.weight_a,
+f AS (SELECT sa.symbol AS symbol_a, sb.symbol AS symbol_b, w.weight_a,
              w.weight_a * sa.mu + (1 - w.weight_a) * sb.mu AS exp_return,
              w.weight_a ^ 2 * sa.v + (1 - w.weight_a) ^ 2 * sb.v + 2 * w.weight_a * (1 - w.weight_a) * c.cov AS variance
-      FROM c JOIN s sa ON sa.symbol = c.symbol_a JOIN s sb ON sb.symbol = c.symbol_b, w)
+      FROM s sa JOIN s sb ON sa.symbol < sb.symbol LEFT JOIN c ON c.symbol_a = sa.symbol AND c.symbol_b = sb.symbol CROSS JOIN w)
 SELECT *, sqrt(variance) AS sd, CASE WHEN sqrt(variance) > 0 THEN exp_return / sqrt(variance) END AS sharpe FROM f
 """
 

@@ -49,3 +49,21 @@ def test_keyword_screen_holm(spark, mid_dir):
         assert (got.p_holm >= got.p_value - 1e-15).all()
         assert (np.diff(got.p_holm.to_numpy()) >= -1e-15).all()
         assert (got.n_docs >= 50).all()
+
+
+def test_hashed_terms_equal_a_plain_loop(spark, small_dir):
+    import hashlib
+    from collections import Counter, defaultdict
+
+    from bizlens.session import result_path
+
+    value, terms = Counter(), defaultdict(set)
+    for r in essays.tokens(essays.load_essays(spark, small_dir)).collect():
+        digest = hashlib.md5(r["token"].encode()).hexdigest()
+        key = r["profile"], int(digest[:8], 16) % 1024
+        value[key] += r["n"] if int(digest[8], 16) < 8 else -r["n"]
+        terms[key].add(r["token"])
+    got = {(r["profile"], r["bucket"]): (r["value"], r["n_tokens"]) for r in essays.essay_hashed_terms(spark, small_dir).collect()}
+    assert got == {k: (value[k], len(t)) for k, t in terms.items()}
+    written = spark.read.parquet(result_path(spark, small_dir, "essay_term_buckets"))
+    assert written.count() == len(set().union(*terms.values()))

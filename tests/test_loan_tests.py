@@ -43,3 +43,19 @@ def test_equal_values_have_no_tests(spark):
 def test_loan_purposes(spark, mid_dir):
     found = loan_tests.loan_rate_group_tests(spark, mid_dir).toPandas()
     assert (found.group_a < found.group_b).all() and found[["p_tukey", "p_rank_sum"]].stack().between(0, 1).all()
+
+
+def test_drivers_drop_repeats_of_better_features(spark):
+    rng = np.random.default_rng(8)
+    y = rng.integers(0, 2, 500)
+    table = pd.DataFrame({"y": y, "best": y + rng.normal(size=500), "flat": 3.0, "other": 0.5 * y + rng.normal(size=500)})
+    table["repeat"] = -table.best + 0.2 * rng.normal(size=500)
+    table.loc[::5, "other"] = None
+    features = ["flat", "repeat", "best", "other"]
+    rows = {r[0]: r for r in loan_tests.drivers(spark.createDataFrame(table), features, "y")}
+    for f in ("best", "repeat", "other"):
+        assert rows[f][2] == pytest.approx(table[[f, "y"]].corr().iloc[0, 1])
+    first, second = sorted(("best", "repeat"), key=lambda f: -abs(rows[f][2]))
+    assert rows[first][3:] == (1, True, None) and rows[second][3:] == (2, False, first)
+    assert rows["other"][1] == 400 and rows["other"][3:] == (3, True, None)
+    assert rows["flat"][2:] == (None, 4, False, None)

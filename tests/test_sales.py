@@ -71,3 +71,32 @@ def test_rolling_backtest_equals_a_loop_over_slices(spark, small_dir):
                 assert np.isclose(row["mae"], np.abs(actual - f).mean()) and np.isclose(row["rmse"], np.sqrt(((actual - f) ** 2).mean()))
                 wanted += 1
     assert wanted == len(got) > 0
+
+
+def test_holiday_uplift_on_made_up_weeks(spark):
+    import datetime
+
+    start = datetime.date(2021, 1, 1)
+    weeks = [(0, 10.0, False), (1, 16.0, True), (2, 12.0, False), (3, 20.0, True), (4, 9.0, True), (5, None, False), (7, 30.0, True), (8, 10.0, False)]
+    rows = [(store, 1, start + datetime.timedelta(7 * w), s, h) for store in (1, 2) for w, s, h in weeks] + [(1, 2, start, 5.0, True), (1, 2, start + datetime.timedelta(7), 4.0, False)]
+    table = spark.createDataFrame(rows, "store long, dept int, week_date date, weekly_sales double, is_holiday boolean")
+    got = {r["dept"]: r for r in sales.uplift_tests(sales.holiday_uplifts(table)).collect()}
+    uplifts = np.array([16 - 11, 20 - 12, 30 - 10] * 2)
+    t = uplifts.mean() / (uplifts.std(ddof=1) / np.sqrt(6))
+    one = got[1]
+    assert (one["n"], one["df"]) == (6, 5) and np.isclose(one["t"], t) and one["p_greater"] < 0.05
+    assert np.isclose(one["p_two_sided"], 2 * one["p_greater"]) and np.isclose((one["ci_low"] + one["ci_high"]) / 2, uplifts.mean())
+    assert np.isclose((one["ci_high"] - one["ci_low"]) / 2, 2.570582 * uplifts.std(ddof=1) / np.sqrt(6))
+    assert (got[2]["n"], got[2]["mean_uplift"], got[2]["t"], got[2]["ci_low"]) == (1, 1.0, None, None)
+
+
+def test_seasonal_profile_equals_pandas(spark, small_dir):
+    got = sales.sales_seasonal_profile(spark, small_dir).toPandas().set_index(["dept", "feature", "value"]).sort_index()
+    table = sales.load_sales(spark, small_dir).toPandas().dropna(subset="weekly_sales")
+    table["index"] = table.weekly_sales / table.groupby(["store", "dept"]).weekly_sales.transform("mean")
+    dates = table.week_date.astype("datetime64[ns]").dt
+    for feature, value in (("month", dates.month), ("week", dates.isocalendar().week)):
+        wanted = table.groupby(["dept", value.rename("value")])["index"].describe()
+        part = got.xs(feature, level="feature")
+        assert len(part) == len(wanted)
+        assert np.allclose(part[["n", "mean", "min", "q1", "median", "q3", "max"]], wanted[["count", "mean", "min", "25%", "50%", "75%", "max"]])
