@@ -52,7 +52,7 @@ def test_drivers_drop_repeats_of_better_features(spark):
     table["repeat"] = -table.best + 0.2 * rng.normal(size=500)
     table.loc[::5, "other"] = None
     features = ["flat", "repeat", "best", "other"]
-    rows = {r[0]: r for r in loan_tests.drivers(spark.createDataFrame(table), features, "y")}
+    rows = {r[0]: r for r in loan_tests.drivers(spark.createDataFrame(table.astype(object).where(table.notna(), None)), features, "y")}
     for f in ("best", "repeat", "other"):
         assert rows[f][2] == pytest.approx(table[[f, "y"]].corr().iloc[0, 1])
     first, second = sorted(("best", "repeat"), key=lambda f: -abs(rows[f][2]))
