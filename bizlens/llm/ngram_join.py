@@ -4,7 +4,7 @@ Texts with equal shingle sets are joined first; one set stands for all copies.
 Shingles have one global order, frequent ones last. Two sets as similar as asked
 share at least two of the first ``n - c + 2`` shingles of each, where n is a set's
 size and c the least overlap it needs. Only shingles found in two or more of these
-beginnings matter. Small sets list all pairs of theirs and meet in equal pairs.
+beginnings, of sets near enough in size, matter. Small sets list all pairs of theirs and meet in equal pairs.
 Large sets, which would list too many, meet in the inverted list of each shingle.
 The boundary between them is the size with the least estimated data to move.
 
@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.llm.components import connected_components
@@ -147,10 +147,13 @@ def light_limit(shared: DataFrame) -> int:
 def meeting_groups(sets: DataFrame, percent: int, path: str) -> DataFrame:
     """(leader, set_key): every two sets that may be similar enough share a leader."""
     spark = sets.sparkSession
-    begins = sets.select("set_key", F.explode("begin").alias("shingle"))
-    common = begins.groupBy("shingle").agg(F.count("*").alias("_n")).where("_n > 1").select("shingle")
-    shared = begins.join(common, "shingle").groupBy("set_key").agg(F.array_sort(F.collect_list("shingle")).alias("shared"))
-    shared = shared.where(F.size("shared") > 1).join(sets.select("set_key", "n_shingles"), "set_key")
+    begins = sets.select("set_key", "n_shingles", F.explode("begin").alias("shingle"))
+    # Of all sets with a shingle, those next in size tell whether any is near enough in size to be similar.
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles")
+    near = begins.select("set_key", "n_shingles", "shingle", F.lag("n_shingles").over(by_size).alias("_less"), F.lead("n_shingles").over(by_size).alias("_more"))
+    near = near.where((100 * F.col("_less") >= percent * F.col("n_shingles")) | (percent * F.col("_more") <= 100 * F.col("n_shingles")))
+    shared = near.groupBy("set_key").agg(F.array_sort(F.collect_list("shingle")).alias("shared"), F.first("n_shingles").alias("n_shingles"))
+    shared = shared.where(F.size("shared") > 1)
     shared.write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
     limit = light_limit(shared)
