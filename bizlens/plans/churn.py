@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -191,15 +191,20 @@ def retention_rules():
     ]
 
 
+def main_strategy() -> Column:
+    """The first retention rule that fits a subscriber."""
+    main = F.lit("Retain and maintain")
+    for text, cond in reversed(retention_rules()):
+        main = F.when(F.coalesce(cond, F.lit(False)), F.lit(text)).otherwise(main)
+    return main
+
+
 def retention_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main retention strategy (first matching rule) and every applicable rule per subscriber."""
     subs = load_subscribers(spark, data_dir)
     rules = retention_rules()
-    main = F.lit("Retain and maintain")
-    for text, cond in reversed(rules):
-        main = F.when(F.coalesce(cond, F.lit(False)), F.lit(text)).otherwise(main)
     every = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(x)) for x, c in rules]))
-    return subs.select("customer_id", main.alias("main_strategy"), every.alias("all_strategies"))
+    return subs.select("customer_id", main_strategy().alias("main_strategy"), every.alias("all_strategies"))
 
 
 def target_encoding(train: DataFrame, variables=("contract", "internet_service", "payment_method"), m: float = 20.0) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.plans.sales import SERIES, gap_fill, indexed_series, load_sales
+from bizlens.plans.sales import SERIES, backtest_forecasts, gap_fill, indexed_series, load_sales
 from bizlens.session import run_path, ship_package
 
 HORIZON = 13
@@ -54,18 +54,25 @@ def _model():
     ])
 
 
-def sales_model_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Global boosted-tree forecast of each series' last 13 weeks; refit and forecast 13 weeks ahead."""
-    sales = load_sales(spark, data_dir).cache()
-    weeks, stores = _calendar(sales)
-    s = indexed_series(gap_fill(sales)).where(F.col("n") >= HORIZON + 1).withColumn("r", F.col("n") - F.col("i"))
+def holdout_forecast(filled: DataFrame, weeks: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each series' last 13 weeks by one model that learned from the earlier weeks of all series."""
+    s = indexed_series(filled).where(F.col("n") >= HORIZON + 1).withColumn("r", F.col("n") - F.col("i"))
     s = s.withColumn("y", F.col("filled_sales"))
     level = s.groupBy(*SERIES).agg(F.avg(F.when(F.col("r") > HORIZON, F.col("y"))).alias("level"))
     f = _features(s.join(level, SERIES), weeks, stores).withColumn("target", F.col("y") - F.col("level")).cache()
     model = _model().fit(f.where((F.col("r") > HORIZON) & F.col("target").isNotNull()))
-    hold = model.transform(f.where(F.col("r") <= HORIZON)).select(
+    return model.transform(f.where(F.col("r") <= HORIZON)).select(
         *SERIES, "week_date", F.col("y").alias("actual"), (F.col("level") + F.col("prediction")).alias("forecast")
     )
+
+
+def sales_model_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Global boosted-tree forecast of each series' last 13 weeks; refit and forecast 13 weeks ahead."""
+    sales = load_sales(spark, data_dir).cache()
+    weeks, stores = _calendar(sales)
+    filled = gap_fill(sales)
+    hold = holdout_forecast(filled, weeks, stores)
+    s = indexed_series(filled).where(F.col("n") >= HORIZON + 1).withColumn("y", F.col("filled_sales"))
     # Refit on every week and forecast the 13 weeks after each series ends.
     full_level = s.groupBy(*SERIES).agg(F.avg("y").alias("level"), F.max("week_date").alias("_end"), F.max("i").alias("_last"))
     future = full_level.select(*SERIES, "level", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("_h"), "_end", "_last").select(
@@ -80,6 +87,40 @@ def sales_model_forecast(spark: SparkSession, data_dir: str, output: str | None
     return hold
 
 
+def forecast_ensemble(sales: DataFrame) -> DataFrame:
+    """Three forecasts of each series' last 13 weeks and their mean, median and accuracy-weighted combinations.
+
+    A forecast weighs by the inverse of its error on the 13 weeks before, forecast from
+    the weeks before those. Series too short for that, or without reported sales, are left out.
+    """
+    sales = sales.cache()
+    weeks, stores = _calendar(sales)
+    filled = gap_fill(sales).where("filled_sales IS NOT NULL").cache()
+    earlier = indexed_series(filled).where(F.col("i") < F.col("n") - HORIZON).select(filled.columns)
+    simple = backtest_forecasts(filled, HORIZON).where("slice <= 2 AND model <> 'drift'").select(
+        *SERIES, "slice", "week_date", F.col("model").alias("method"), "actual", "forecast")
+    learned = [holdout_forecast(part, weeks, stores).select(*SERIES, F.lit(k).alias("slice"), "week_date", F.lit("global_model").alias("method"), "actual", "forecast")
+               for k, part in ((1, filled), (2, earlier))]
+    every = simple.unionByName(learned[0]).unionByName(learned[1]).cache()
+    error = F.sqrt(F.avg((F.col("actual") - F.col("forecast")) ** 2))
+    judged = every.where("slice = 2").groupBy(*SERIES, "method").agg(error.alias("e"))
+    of_series = Window.partitionBy(*SERIES)
+    exact = F.sum((F.col("e") == 0).cast("int")).over(of_series)
+    weight = F.when(exact > 0, (F.col("e") == 0).cast("int") / exact).otherwise(F.try_divide(F.lit(1.0), "e") / F.sum(F.try_divide(F.lit(1.0), "e")).over(of_series))
+    judged = judged.withColumn("_members", F.count(F.lit(1)).over(of_series)).where("_members = 3").select(*SERIES, "method", weight.alias("weight"))
+    members = every.where("slice = 1").join(judged, [*SERIES, "method"]).select(*SERIES, "week_date", "method", "actual", "forecast", "weight")
+    weighted = F.sum(F.col("weight") * F.col("forecast"))
+    combined = members.groupBy(*SERIES, "week_date").agg(
+        F.first("actual").alias("actual"), F.avg("forecast").alias("mean"), F.median("forecast").alias("median"), weighted.alias("weighted"))
+    combined = combined.unpivot([*SERIES, "week_date", "actual"], ["mean", "median", "weighted"], "method", "forecast")
+    return members.unionByName(combined.withColumn("weight", F.lit(None).cast("double")))
+
+
+def sales_forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving average, last year's value and the global model combined for each series' last 13 weeks."""
+    return forecast_ensemble(load_sales(spark, data_dir))
+
+
 def _holt_winters(x: np.ndarray, alpha: float, beta: float | None, gamma: float | None, period: int):
     """One-step errors (SSE) and the 13-week forecast of additive exponential smoothing."""
     n = len(x)

@@ -271,6 +271,31 @@ def order_value_quantiles_approx(
     ).select("country", F.col("z.p").alias("p"), F.col("z.value").alias("value"), "n_invoices")
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, with those who buy again in each later month and their spending.
+
+    Lines are reduced to one row per customer and month before customers are followed, so
+    a customer with very many lines costs no more than one with a line a month.
+    """
+    month = F.trunc("invoice_day", "month")
+    monthly = lines.where("customer_id IS NOT NULL").groupBy("customer_id", month.alias("month")).agg(F.sum("line_value").alias("spent"))
+    monthly = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    months = monthly.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("spent").alias("revenue"))
+    sizes = months.where("month = cohort").select("cohort", F.col("active").alias("customers"))
+    last = months.agg(F.max("month").alias("last"))
+    grid = sizes.crossJoin(F.broadcast(last)).select("cohort", "customers", F.explode(F.sequence("cohort", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    active = F.coalesce("active", F.lit(0))
+    return grid.join(months, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("month_number"), "customers", active.alias("active"),
+        (active / F.col("customers")).alias("retention"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month come back in later months, and what they spend."""
+    return cohort_retention(load_clean_lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the clean line table and the exact retail reports.
 CLEAN_LINES_SQL = """
 SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
@@ -357,3 +382,15 @@ SELECT invoice_no, min(customer_id) AS customer_id, min(country) AS country, min
        CAST(isodow(min(invoice_date)) AS INTEGER) AS weekday, CAST(hour(min(invoice_date)) AS INTEGER) AS hour
 FROM clean GROUP BY invoice_no
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH l AS (SELECT customer_id, date_trunc('month', invoice_day) AS month, line_value FROM ({CLEAN_LINES_SQL}) WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort FROM l GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort),
+g AS (SELECT cohort, customers, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM l), INTERVAL 1 MONTH)) AS DATE) AS month FROM s),
+m AS (SELECT cohort, month, count(DISTINCT customer_id) AS active, sum(line_value) AS revenue
+      FROM l JOIN c USING (customer_id) GROUP BY cohort, month)
+SELECT CAST(g.cohort AS DATE) AS cohort, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS month_number, customers,
+       coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention, coalesce(revenue, 0) AS revenue
+FROM g LEFT JOIN m ON m.cohort = g.cohort AND m.month = g.month
+"""

@@ -227,8 +227,8 @@ def sales_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_forecast(gap_fill(load_sales(spark, data_dir)))
 
 
-def rolling_backtest(filled: DataFrame, horizon: int = 13, least: int = 52, window: int = 92) -> DataFrame:
-    """Errors of three simple forecasts over successive holdouts of every series.
+def backtest_forecasts(filled: DataFrame, horizon: int = 13, least: int = 52, window: int = 92) -> DataFrame:
+    """Three simple forecasts for every week of successive holdouts of every series.
 
     The last ``horizon`` weeks of a series are slice 1, those before them slice 2, and so
     on while ``least`` weeks remain for training. The last training week of a slice, its
@@ -251,14 +251,19 @@ def rolling_backtest(filled: DataFrame, horizon: int = 13, least: int = 52, wind
         "seasonal_naive": F.col("_year_ago"),
         "drift": F.col("o.last") + F.col("_h") * (F.col("o.last") - F.col("o.first")) / (F.col("o.n_train") - 1),
     }
-    each = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), (F.col("filled_sales") - f).alias("error")) for m, f in forecasts.items()]))
-    errors = assessed.select(
-        *SERIES, F.col("o.n_train").cast("int").alias("n_train"), "week_date",
-        ((F.col("n") - F.col("o.n_train")) / horizon).cast("int").alias("slice"), each.alias("e"),
+    return assessed.select(
+        *SERIES, ((F.col("n") - F.col("o.n_train")) / horizon).cast("int").alias("slice"), F.col("o.n_train").cast("int").alias("n_train"),
+        "week_date", F.col("filled_sales").alias("actual"),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("model"), f.alias("forecast")) for m, f in forecasts.items()])),
     )
-    return errors.groupBy(*SERIES, "slice", F.col("e.model").alias("model")).agg(
+
+
+def rolling_backtest(filled: DataFrame, horizon: int = 13, least: int = 52, window: int = 92) -> DataFrame:
+    """Errors of the simple forecasts on each holdout."""
+    error = F.col("actual") - F.col("forecast")
+    return backtest_forecasts(filled, horizon, least, window).groupBy(*SERIES, "slice", "model").agg(
         F.min("week_date").alias("first_week"), F.first("n_train").alias("n_train"),
-        F.avg(F.abs("e.error")).alias("mae"), F.sqrt(F.avg(F.col("e.error") * F.col("e.error"))).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
     )
 
 
@@ -267,6 +272,36 @@ def sales_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_backtest(gap_fill(load_sales(spark, data_dir)))
 
 
+def next_quarter(filled: DataFrame, horizon: int = 13, window: int = 92) -> DataFrame:
+    """Forecast the weeks after each series' end with the simple model whose backtests had the least mean error.
+
+    Series too short for a backtest take the moving average and get no interval. Series
+    without any reported sales are left out.
+    """
+    judged = rolling_backtest(filled, horizon, window=window).groupBy(*SERIES, "model").agg(
+        F.round(F.avg("rmse"), 6).alias("mean_rmse"), F.sqrt(F.avg(F.col("rmse") * F.col("rmse"))).alias("error"))
+    best = judged.groupBy(*SERIES).agg(F.min(F.struct("mean_rmse", "model", "error")).alias("best"))
+    series = indexed_series(filled.where("filled_sales IS NOT NULL"))
+    step = F.col("i") - F.col("n") + 53  # the forecast week that lies 52 weeks after this one
+    ends = series.groupBy(*SERIES).agg(
+        F.max("week_date").alias("end"), F.max("n").alias("n"), F.min_by("filled_sales", "i").alias("first"),
+        F.max_by("filled_sales", "i").alias("last"), F.avg(F.when(F.col("i") >= F.col("n") - window, F.col("filled_sales"))).alias("level"),
+        F.map_from_entries(F.collect_list(F.when(step.between(1, horizon), F.struct(step, "filled_sales")))).alias("year_ago"),
+    )
+    ahead = ends.join(best, SERIES, "left").withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    model, error = F.coalesce("best.model", F.lit("moving_average")), F.col("best.error")
+    forecast = F.when(model == "seasonal_naive", F.try_element_at("year_ago", "h")).when(
+        model == "drift", F.col("last") + F.col("h") * (F.col("last") - F.col("first")) / F.nullif(F.col("n") - 1, F.lit(0))
+    ).otherwise(F.col("level"))
+    return ahead.select(*SERIES, F.date_add("end", F.col("h") * 7).alias("week_date"), model.alias("model"), forecast.alias("forecast"), error.alias("error"),
+                        (forecast - 1.96 * error).alias("low"), (forecast + 1.96 * error).alias("high"))
+
+
+def sales_next_quarter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecasts for the 13 weeks after every sales series, each by the simple model that served it best; written as a table."""
+    return store(next_quarter(gap_fill(load_sales(spark, data_dir))), output or result_path(spark, data_dir, "sales_next_quarter"))
+
+
 def holiday_uplifts(sales: DataFrame) -> DataFrame:
     """Sales of each holiday week above the mean of the ordinary weeks right before and after it."""
     by_week = Window.partitionBy(*SERIES).orderBy("week_date")
@@ -635,3 +670,40 @@ SELECT p.dept, any_value(n) AS n,
        stddev_samp(least(greatest(x, lo), hi)) AS winsor_sd, any_value(med) AS median
 FROM p JOIN q USING (dept) GROUP BY p.dept
 """
+
+ASSESSED_WEEKS_SQL = f"""
+WITH f AS (SELECT store, dept, week_date, filled_sales AS y,
+                  row_number() OVER (PARTITION BY store, dept ORDER BY week_date) AS i,
+                  count(*) OVER (PARTITION BY store, dept) AS n FROM ({SALES_GAP_FILL_SQL})),
+o AS (SELECT DISTINCT store, dept, n, k AS slice, n - 13 * k AS n_train FROM f, range(1, 1000) r(k) WHERE n - 13 * k >= 52)
+SELECT a.store, a.dept, o.slice, o.n_train, a.week_date, a.y,
+       (SELECT avg(t.y) FROM f t WHERE t.store = a.store AND t.dept = a.dept AND t.i <= o.n_train AND t.i > o.n_train - 92) AS moving_average,
+       b.y AS seasonal_naive, l.y + (a.i - o.n_train) * (l.y - s.y) / (o.n_train - 1) AS drift
+FROM o JOIN f a ON a.store = o.store AND a.dept = o.dept AND a.i > o.n_train AND a.i <= o.n_train + 13
+JOIN f b ON b.store = a.store AND b.dept = a.dept AND b.i = a.i - 52
+JOIN f l ON l.store = a.store AND l.dept = a.dept AND l.i = o.n_train
+JOIN f s ON s.store = a.store AND s.dept = a.dept AND s.i = 1
+"""
+
+SALES_ROLLING_BACKTEST_SQL = f"""
+SELECT store, dept, CAST(slice AS INTEGER) AS slice, model, min(week_date) AS first_week, CAST(min(n_train) AS INTEGER) AS n_train,
+       avg(abs(y - forecast)) AS mae, sqrt(avg((y - forecast) ** 2)) AS rmse
+FROM (UNPIVOT ({ASSESSED_WEEKS_SQL}) ON moving_average, seasonal_naive, drift INTO NAME model VALUE forecast)
+GROUP BY store, dept, slice, model
+"""
+
+SALES_NEXT_QUARTER_SQL = f"""
+WITH j AS (SELECT store, dept, model, round(avg(rmse), 6) AS m, sqrt(avg(rmse ** 2)) AS error FROM ({SALES_ROLLING_BACKTEST_SQL}) GROUP BY ALL),
+best AS (SELECT * FROM j QUALIFY row_number() OVER (PARTITION BY store, dept ORDER BY m, model) = 1),
+f AS (SELECT store, dept, week_date, filled_sales AS y, row_number() OVER (PARTITION BY store, dept ORDER BY week_date) AS i,
+             count(*) OVER (PARTITION BY store, dept) AS n FROM ({SALES_GAP_FILL_SQL}) WHERE filled_sales IS NOT NULL),
+e AS (SELECT store, dept, max(n) AS n, max(week_date) AS ended, arg_min(y, i) AS first, arg_max(y, i) AS last,
+             avg(y) FILTER (WHERE i > n - 92) AS level FROM f GROUP BY store, dept),
+r AS (SELECT e.*, coalesce(b.model, 'moving_average') AS model, b.error, h, y.y AS year_ago
+      FROM e CROSS JOIN range(1, 14) t(h) LEFT JOIN best b ON b.store = e.store AND b.dept = e.dept
+      LEFT JOIN f y ON y.store = e.store AND y.dept = e.dept AND y.i = e.n + h - 52),
+p AS (SELECT *, CASE model WHEN 'seasonal_naive' THEN year_ago WHEN 'drift' THEN last + h * (last - first) / (n - 1) ELSE level END AS forecast FROM r)
+SELECT store, dept, CAST(ended + CAST(7 * h AS INTEGER) AS DATE) AS week_date, model, forecast, error,
+       forecast - 1.96 * error AS low, forecast + 1.96 * error AS high
+FROM p
+"""

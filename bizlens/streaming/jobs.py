@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizlens.plans.models import load_fraud_model
 from bizlens.session import run_path
 from bizlens.sources.tables import SCHEMAS, table_path
 from bizlens.streaming.versioned import VersionedTable
@@ -183,3 +185,20 @@ def loan_current_state_upsert(spark: SparkSession, data_dir: str, output: str |
         F.max("zero_balance_code").alias("zero_balance_code"),
     )
     return current.withColumn("closed", F.col("zero_balance_code").isNotNull())
+
+
+ALERTS = "time double, amount double, fraud_probability double"
+
+
+def fraud_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None, cut: float = 0.5, path: str | None = None) -> DataFrame:
+    """Card payments whose fraud probability by the saved model is at least ``cut``, appended to a table as they arrive.
+
+    Each payment is scored on its own and repeats are payments too, so no state is kept:
+    the file sink and the checkpoint see to it that a restart neither loses nor repeats alerts.
+    """
+    base = output or run_path(spark, "fraud_alert_stream")
+    scored = load_fraud_model(spark, data_dir, path).transform(read_stream(spark, data_dir, "card_transactions"))
+    alerts = scored.select("time", "amount", vector_to_array("probability")[1].alias("fraud_probability")).where(F.col("fraud_probability") >= cut)
+    sink = alerts.writeStream.format("parquet").option("path", f"{base}/alerts").option("checkpointLocation", f"{base}/_checkpoint")
+    sink.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(ALERTS).parquet(f"{base}/alerts")
