@@ -121,8 +121,8 @@ def sales_forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_ensemble(load_sales(spark, data_dir))
 
 
-def _holt_winters(x: np.ndarray, alpha: float, beta: float | None, gamma: float | None, period: int):
-    """One-step errors (SSE) and the 13-week forecast of additive exponential smoothing."""
+def _holt_winters(x: np.ndarray, alpha: float, beta: float | None, gamma: float | None, period: int, judged: int = 1):
+    """Mean squared one-step error from week ``judged`` on, and the 13-week forecast, of additive exponential smoothing."""
     n = len(x)
     level = x[0]
     trend = (x[1] - x[0]) if beta is not None and n > 1 else 0.0
@@ -136,8 +136,8 @@ def _holt_winters(x: np.ndarray, alpha: float, beta: float | None, gamma: float
     for t in range(start, n):
         s_idx = t % period
         pred = level + trend + (season[s_idx] if gamma is not None else 0.0)
-        err = x[t] - pred
-        sse += err * err
+        if t >= judged:
+            sse += (x[t] - pred) ** 2
         prev = level
         seasonal = season[s_idx] if gamma is not None else 0.0
         level = alpha * (x[t] - seasonal) + (1 - alpha) * (level + trend)
@@ -146,7 +146,7 @@ def _holt_winters(x: np.ndarray, alpha: float, beta: float | None, gamma: float
         if gamma is not None:
             season[s_idx] = gamma * (x[t] - level) + (1 - gamma) * seasonal
     fc = [level + (h + 1) * trend + (season[(n + h) % period] if gamma is not None else 0.0) for h in range(HORIZON)]
-    return sse / max(1, n - start), np.array(fc)
+    return sse / max(1, n - judged), np.array(fc)
 
 
 GRID = (0.1, 0.3, 0.5, 0.8)
@@ -160,10 +160,12 @@ def _smooth_series(pdf: pd.DataFrame) -> pd.DataFrame:
     x = np.where(np.isnan(x), np.nanmean(x), x)
     best = None
     options = [("simple", a, None, None) for a in GRID] + [("trend", a, b, None) for a in GRID for b in GRID]
+    judged = 1
     if len(x) >= 2 * 52 + 2:
         options += [("trend_season", a, b, g) for a in GRID for b in (0.1, 0.3) for g in GRID]
+        judged = 52  # the seasonal settings need the first year to start, so none is judged on it
     for name, a, b, g in options:
-        mse, fc = _holt_winters(x, a, b, g, 52)
+        mse, fc = _holt_winters(x, a, b, g, 52, judged)
         if best is None or mse < best[0]:
             best = (mse, fc, name, a, b, g)
     mse, fc, name, a, b, g = best
@@ -183,69 +185,76 @@ def sales_exponential_smoothing(spark: SparkSession, data_dir: str) -> DataFrame
     return filled.groupBy(*SERIES).applyInPandas(_smooth_series, schema)
 
 
-def _ar_fit(z: np.ndarray, p: int):
-    m = len(z) - p
-    if m <= p + 2:
-        return None
-    X = np.column_stack([np.ones(m)] + [z[p - k - 1:len(z) - k - 1] for k in range(p)])
-    y = z[p:]
-    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
-    rss = float(((y - X @ beta) ** 2).sum())
-    aic = m * math.log(max(rss, 1e-12) / m) + 2 * (p + 1)
-    return beta, aic
+def level_shifts(z: np.ndarray) -> bool:
+    """Whether a series wanders instead of staying around its mean, by the KPSS test at 5%."""
+    e, n = z - z.mean(), len(z)
+    lags = int(3 * math.sqrt(n) / 13)
+    spread = e @ e + 2 * sum((1 - k / (lags + 1)) * (e[k:] @ e[:-k]) for k in range(1, lags + 1))
+    return spread > 1e-9 and (np.cumsum(e) ** 2).sum() / (n * spread) > 0.463
+
+
+def _lagged(z: np.ndarray, k: int, start: int) -> np.ndarray:
+    return np.column_stack([np.ones(len(z) - start)] + [z[start - j:len(z) - j] for j in range(1, k + 1)])
+
+
+def fit_orders(z: np.ndarray, max_p: int = 3, max_q: int = 2) -> tuple[float, int, int, np.ndarray, np.ndarray]:
+    """The autoregressive and moving-average orders of least AIC, all fitted on the same weeks.
+
+    Shocks are the residuals of a long autoregression; with them every model is linear.
+    Returns the AIC, both orders, the coefficients and the shocks.
+    """
+    long = min(6, len(z) // 5)
+    x = _lagged(z, long, long)
+    shocks = np.concatenate([np.zeros(long), z[long:] - x @ np.linalg.lstsq(x, z[long:], rcond=None)[0]])
+    start = long + max_q
+    y, best = z[start:], None
+    for p, q in itertools.product(range(min(max_p, long) + 1), range(max_q + 1)):
+        x = np.column_stack([_lagged(z, p, start), _lagged(shocks, q, start)[:, 1:]])
+        beta = np.linalg.lstsq(x, y, rcond=None)[0]
+        rss = float(((y - x @ beta) ** 2).sum())
+        aic = len(y) * math.log(max(rss, 1e-12) / len(y)) + 2 * (p + q + 1)
+        if best is None or aic < best[0]:
+            best = (aic, p, q, beta, shocks)
+    return best
 
 
 def _arima_series(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("week_date")
     x = pdf["filled_sales"].to_numpy(float)
-    cols = ["store", "dept", "week_date", "forecast", "p", "d", "seasonal_d", "aic"]
-    if len(x) < 10 or np.isnan(x).all():
+    cols = ["store", "dept", "week_date", "forecast", "p", "d", "q", "seasonal_d", "aic"]
+    if len(x) < 15 or np.isnan(x).all():
         return pd.DataFrame(columns=cols)
     x = np.where(np.isnan(x), np.nanmean(x), x)
-    best = None
-    for sd, d, p in itertools.product((0, 1), (0, 1), range(0, 4)):
-        if sd and len(x) < 2 * 52 + 10:
-            continue
-        z = x[52:] - x[:-52] if sd else x.copy()
-        if d:
-            z = np.diff(z)
-        fit = _ar_fit(z, p)
-        if fit is None:
-            continue
-        if best is None or fit[1] < best[0]:
-            best = (fit[1], p, d, sd, fit[0])
-    aic, p, d, sd, beta = best
-    hist = list(x)
+    # Seasonal differences are taken where they vary less than the series itself.
+    yearly = len(x) >= 2 * 52 + 15 and (x[52:] - x[:-52]).var() < x[52:].var()
+    z = x[52:] - x[:-52] if yearly else x
+    wanders = level_shifts(z)
+    steps = np.diff(z) if wanders else z
+    aic, p, q, beta, shocks = fit_orders(steps)
+    path, shocks = list(steps), list(shocks)
     for _ in range(HORIZON):
-        arr = np.array(hist)
-        z = arr[52:] - arr[:-52] if sd else arr
-        if d:
-            z = np.diff(z)
-        nxt = beta[0] + sum(beta[k + 1] * z[-k - 1] for k in range(p))
-        # Undo the differencing: the next seasonal difference (or level) first,
-        # then the seasonal difference back to the level.
-        if d:
-            prev = (arr[-1] - arr[-53]) if sd else arr[-1]
-            step = prev + nxt
-        else:
-            step = nxt
-        val = step + arr[-52] if sd else step
-        hist.append(val)
+        path.append(beta[0] + sum(beta[k] * path[-k] for k in range(1, p + 1)) + sum(beta[p + k] * shocks[-k] for k in range(1, q + 1)))
+        shocks.append(0.0)
+    ahead = np.array(path[-HORIZON:])
+    if wanders:
+        ahead = z[-1] + np.cumsum(ahead)
+    if yearly:
+        ahead = ahead + x[len(x) - 52:len(x) - 52 + HORIZON]
     last = pd.Timestamp(pdf["week_date"].iloc[-1])
     return pd.DataFrame({
         "store": pdf["store"].iloc[0], "dept": pdf["dept"].iloc[0],
         "week_date": [(last + pd.Timedelta(days=7 * (h + 1))).date() for h in range(HORIZON)],
-        "forecast": hist[-HORIZON:], "p": p, "d": d, "seasonal_d": sd, "aic": aic,
-    })
+        "forecast": ahead, "p": p, "d": int(wanders), "q": q, "seasonal_d": int(yearly), "aic": aic,
+    }, columns=cols)
 
 
 def sales_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-series seasonal ARIMA-type forecast: AR order, differencing and 52-week differencing by AIC.
+    """Seasonal ARIMA forecast of each series for the 13 weeks after its end.
 
-    The autoregression on the differenced series is fitted by conditional
-    least squares (not exact likelihood), and orders are searched by AIC.
+    Differencing is settled first, by variance and a test of stationarity; only then are
+    orders compared by AIC. Models are fitted by least squares, not by exact likelihood.
     """
     ship_package(spark)
     filled = gap_fill(load_sales(spark, data_dir)).select(*SERIES, "week_date", "filled_sales")
-    schema = "store bigint, dept int, week_date date, forecast double, p int, d int, seasonal_d int, aic double"
+    schema = "store bigint, dept int, week_date date, forecast double, p int, d int, q int, seasonal_d int, aic double"
     return filled.groupBy(*SERIES).applyInPandas(_arima_series, schema)

@@ -1,8 +1,8 @@
 """Streaming and incremental versions of the retail, outbreak, experiment and loan jobs.
 
 Streams read the raw Parquet tables with the file source under declared
-schemas. Exact repeats are dropped, with watermark-bounded state or by
-comparison with the rows already counted, and each micro-batch is merged into a
+schemas. Exact repeats are dropped by comparison with the rows already
+counted in the same months, and each micro-batch is merged into a
 versioned result table (:class:`VersionedTable`) keyed by the batch id, so
 a restart from the checkpoint neither loses nor double-counts rows.
 """
@@ -14,11 +14,12 @@ import os
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bizlens.plans.models import load_fraud_model
-from bizlens.session import run_path
+from bizlens.session import run_path, store
 from bizlens.sources.tables import SCHEMAS, table_path
-from bizlens.streaming.versioned import VersionedTable
+from bizlens.streaming.versioned import PartedTable, VersionedTable
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -31,19 +32,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
     return reader.parquet(path)
 
 
-def with_event_time(stream: DataFrame, column: str, late: str) -> DataFrame:
-    """Watermark on a zone-less timestamp (read in the session zone) and drop exact repeats.
+def new_rows(batch: DataFrame, batch_id: int, done: list[int], event: str, path: str) -> DataFrame:
+    """Rows of a batch that no earlier batch held, each once, however late they arrive.
 
-    The repeat state only keeps rows newer than the watermark, so it stays
-    bounded by the allowed lateness rather than by the history.
+    Counted rows are kept by the month of ``event``, so a batch is compared only with the
+    months it touches.
     """
-    cols = stream.columns
-    return (
-        stream.withColumn("_event", F.col(column).cast("timestamp"))
-        .withWatermark("_event", late)
-        .dropDuplicates([*cols, "_event"])
-        .drop("_event")
-    )
+    month, columns = F.trunc(event, "month"), list(batch.columns)
+    counted = batch.sparkSession.read.schema(StructType(list(batch.schema)).add("batch", "long").add("month", "date"))
+    new = batch.distinct()
+    if done:
+        months = [r["month"] for r in batch.select(month.alias("month")).distinct().collect()]  # bounded by the calendar
+        touched = F.col("month").isin([m for m in months if m]) | F.col("month").isNull()
+        new = new.subtract(counted.parquet(path).where((F.col("batch") < batch_id) & touched).select(columns))
+    new.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(f"{path}/batch={batch_id}")
+    return counted.parquet(path).where(F.col("batch") == batch_id).select(columns)
 
 
 def _run(stream: DataFrame, merge, checkpoint: str) -> None:
@@ -55,32 +58,39 @@ REVENUE_STATE = "country string, invoice_day date, invoice_no string, value doub
 REVENUE_OUT = "country string, invoice_day date, net_revenue double, n_invoices long, n_cancelled long, n_lines long"
 
 
-def retail_revenue_stream(spark: SparkSession, data_dir: str, output: str | None = None, late: str = "31 days") -> DataFrame:
+def daily_revenue(invoices: DataFrame) -> DataFrame:
+    return invoices.groupBy("country", "invoice_day").agg(
+        F.sum("value").alias("net_revenue"), F.count(F.lit(1)).alias("n_invoices"),
+        F.count_if(F.col("invoice_no").contains("C")).alias("n_cancelled"), F.sum("lines").alias("n_lines"),
+    )
+
+
+def retail_revenue_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily net revenue and invoice counts per country, kept current from a stream of lines.
 
-    State is per (country, day, invoice) so an invoice whose lines arrive in
-    several batches is counted once; lines up to ``late`` behind the newest
-    line seen are still merged into their own day.
+    State is per (country, day, invoice), so an invoice whose lines arrive in several
+    batches is counted once. Lines count in their own day however late they arrive. Every
+    batch also brings the result table up to date.
     """
     base = output or run_path(spark, "retail_revenue_stream")
     state = VersionedTable(spark, f"{base}/invoices", REVENUE_STATE)
-    lines = with_event_time(read_stream(spark, data_dir, "invoice_lines"), "invoice_date", late)
+    result = VersionedTable(spark, f"{base}/daily", REVENUE_OUT)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("country", F.to_date("invoice_date").alias("invoice_day"), "invoice_no").agg(
-            F.sum(F.col("quantity") * F.col("unit_price")).alias("value"), F.count(F.lit(1)).alias("lines")
-        )
-        merged = state.latest().unionByName(part).groupBy("country", "invoice_day", "invoice_no").agg(
-            F.sum("value").alias("value"), F.sum("lines").alias("lines")
-        )
-        state.commit(merged, batch_id)
+        done = state.committed()
+        if batch_id not in done:
+            fresh = new_rows(batch, batch_id, done, "invoice_date", f"{base}/counted")
+            part = fresh.groupBy("country", F.to_date("invoice_date").alias("invoice_day"), "invoice_no").agg(
+                F.sum(F.col("quantity") * F.col("unit_price")).alias("value"), F.count(F.lit(1)).alias("lines")
+            )
+            merged = state.latest().unionByName(part).groupBy("country", "invoice_day", "invoice_no").agg(
+                F.sum("value").alias("value"), F.sum("lines").alias("lines")
+            )
+            state.commit(merged, batch_id)
+        result.commit(daily_revenue(state.latest()), batch_id)
 
-    _run(lines, merge, f"{base}/_checkpoint")
-    inv = state.latest()
-    return inv.groupBy("country", "invoice_day").agg(
-        F.sum("value").alias("net_revenue"), F.count(F.lit(1)).alias("n_invoices"),
-        F.count_if(F.col("invoice_no").contains("C")).alias("n_cancelled"), F.sum("lines").alias("n_lines"),
-    )
+    _run(read_stream(spark, data_dir, "invoice_lines"), merge, f"{base}/_checkpoint")
+    return result.latest()
 
 
 OUTBREAK_STATE = (
@@ -120,22 +130,13 @@ def ab_conversion_stream(spark: SparkSession, data_dir: str, output: str | None
     base = output or run_path(spark, "ab_conversion_stream")
     state = VersionedTable(spark, f"{base}/daily", AB_STATE)
     log = read_stream(spark, data_dir, "experiment_log")
-    columns = log.columns
-    counted = spark.read.schema(log.schema.add("batch", "long").add("day", "date"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         done = state.committed()
         if batch_id in done:
             return
-        day = F.to_date("timestamp")
-        new = batch.distinct()
-        if done:
-            days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]  # bounded by the calendar
-            touched = F.col("day").isin([d for d in days if d]) | F.col("day").isNull()
-            new = new.subtract(counted.parquet(f"{base}/counted").where((F.col("batch") < batch_id) & touched).select(columns))
-        new.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(f"{base}/counted/batch={batch_id}")
-        fresh = counted.parquet(f"{base}/counted").where(F.col("batch") == batch_id)
-        part = fresh.groupBy(F.concat_ws("-", "group", "landing_page").alias("label"), "day").agg(
+        fresh = new_rows(batch, batch_id, done, "timestamp", f"{base}/counted")
+        part = fresh.groupBy(F.concat_ws("-", "group", "landing_page").alias("label"), F.to_date("timestamp").alias("day")).agg(
             F.count(F.lit(1)).alias("count"), F.sum("converted").cast("long").alias("conversion")
         )
         merged = state.latest().unionByName(part).groupBy("label", "day").agg(
@@ -155,36 +156,42 @@ def loan_months(rows: DataFrame) -> DataFrame:
     return rows.groupBy("loan_id", "period").agg(*[F.max(c).alias(c) for c in ("status", "upb", "zero_balance_code")])
 
 
-def merge_loan_history(state: VersionedTable, history: DataFrame) -> None:
-    """Merge the loan months that are new or restated into ``state``; without any, it stays as it is."""
-    named = history.select(
+def merge_loan_history(state: PartedTable, history: DataFrame) -> None:
+    """Merge the months of ``history`` that are new or restated into ``state``, in order and one commit each.
+
+    A month whose rows were merged before is left alone, so a stopped run goes on at the
+    first month it had not merged. The number of months is bounded by the calendar.
+    """
+    months = loan_months(history.select(
         "loan_id", F.col("monthly_reporting_period").alias("period"), F.col("current_loan_delinquency_status").alias("status"),
         F.col("current_upb").alias("upb"), "zero_balance_code",
-    )
-    old = state.latest()
-    merged = loan_months(old.unionByName(loan_months(named)))
-    if not merged.subtract(old).isEmpty():
-        state.commit(merged, max(state.committed(), default=0) + 1)
+    ))
+    staged = store(months.withColumn("month", F.date_format("period", "yyyy-MM")), run_path(history.sparkSession, "loan_months"), "month")
+    row = F.xxhash64("loan_id", "period", "status", "upb", F.coalesce("zero_balance_code", F.lit("")))
+    digests = staged.groupBy("month").agg(F.bit_xor(row).alias("digest")).orderBy("month").collect()
+    for month, digest in digests:
+        if state.parts.get(month, (0, None))[1] != digest:
+            batch = staged.where(F.col("month") == month).drop("month")
+            known = state.read(month) if month in state.parts else None
+            state.commit(month, loan_months(known.unionByName(batch)) if known else batch, digest)
 
 
 def loan_current_state_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One current-state row per loan, kept by merging monthly performance rows into a versioned table.
+    """One current-state row per loan, kept by merging the monthly performance rows month by month.
 
-    The table holds one row per loan and reporting period, so a row restated
-    after its month still reaches its loan, and a rerun changes nothing. All
-    months not merged yet go in with one commit; a run stopped before it starts
-    again from the last committed state.
+    The months merged are kept one row per loan, so a row restated after its month still
+    reaches its loan, and a rerun changes nothing.
     """
     base = output or run_path(spark, "loan_current_state")
-    state = VersionedTable(spark, f"{base}/months", LOAN_MONTHS)
+    state = PartedTable(spark, f"{base}/months", LOAN_MONTHS)
     merge_loan_history(state, spark.read.schema(SCHEMAS["loan_history"]).parquet(table_path(data_dir, "loan_history")))
-    current = state.latest().groupBy("loan_id").agg(
+    current = state.read().groupBy("loan_id").agg(
         F.max("period").alias("last_period"), F.max_by("status", "period").alias("status"),
         F.max_by("upb", F.when(F.col("upb").isNotNull(), F.col("period"))).alias("current_upb"),
         F.count("period").alias("months_reported"), F.coalesce(F.bool_or(F.col("status") >= 1), F.lit(False)).alias("ever_delinquent"),
         F.max("zero_balance_code").alias("zero_balance_code"),
     )
-    return current.withColumn("closed", F.col("zero_balance_code").isNotNull())
+    return store(current.withColumn("closed", F.col("zero_balance_code").isNotNull()), f"{base}/current")
 
 
 ALERTS = "time double, amount double, fraud_probability double"

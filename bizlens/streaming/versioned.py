@@ -47,3 +47,33 @@ class VersionedTable:
         self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(f"{self.path}/_commits")
         self._versions = sorted(set(self.committed()) | {version})
         return True
+
+
+class PartedTable:
+    """A table kept in parts, such as months, so that a merge rewrites only the part it touches.
+
+    The log holds a line for each merged part: its newest version and the digest of the
+    rows merged. A part counts as merged once its line is written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.parts: dict[str, tuple[int, int]] = {}
+        log = VersionedTable(spark, path, schema)
+        if log.committed():
+            rows = spark.read.schema(self.LOG).json(f"{self.path}/_commits").orderBy("version").collect()
+            self.parts = {r["part"]: (r["version"], r["digest"]) for r in rows}
+
+    LOG = "part string, version long, digest long"
+
+    def read(self, *parts: str) -> DataFrame:
+        """The newest rows of the named parts, or of all."""
+        paths = [f"{self.path}/v={version}" for part, (version, _) in self.parts.items() if not parts or part in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def commit(self, part: str, df: DataFrame, digest: int) -> None:
+        version = max((v for v, _ in self.parts.values()), default=0) + 1
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        line = [F.lit(part).alias("part"), F.lit(version).alias("version"), F.lit(digest).alias("digest")]
+        self.spark.range(1, numPartitions=1).select(*line).write.mode("append").json(f"{self.path}/_commits")
+        self.parts[part] = (version, digest)

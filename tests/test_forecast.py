@@ -35,3 +35,18 @@ def test_arima_recovers_a_seasonal_random_walk():
     out = forecast._arima_series(pdf)
     want = 100 + np.sin(np.arange(n, n + 13) * 2 * np.pi / 52) * 10 + (x[-1] - 100 - season[-1])
     assert np.abs(out.forecast.to_numpy() - want).max() < 2.0
+
+
+def test_orders_of_a_known_process_and_a_test_of_wandering():
+    rng = np.random.default_rng(3)
+    shocks = rng.normal(0, 1, 3000)
+    moving = shocks[1:] + 0.7 * shocks[:-1]
+    _, p, q, beta, _ = forecast.fit_orders(moving, max_p=0)
+    assert (p, q) == (0, 1) and abs(beta[1] - 0.7) < 0.1
+    assert forecast.level_shifts(np.cumsum(shocks[:200])) and not forecast.level_shifts(shocks[:200])
+    assert not forecast.level_shifts(np.ones(50))
+
+
+def test_smoothing_settings_are_judged_on_the_same_weeks():
+    x = np.concatenate([np.arange(52) % 2 * 100.0, np.ones(60)])
+    assert forecast._holt_winters(x, 0.5, None, None, 52, judged=100)[0] < 1e-6

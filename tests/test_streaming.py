@@ -1,8 +1,9 @@
+import pytest
 from conftest import assert_same_rows, duck
 
 from bizlens.plans import experiments, outbreak
 from bizlens.streaming import jobs
-from bizlens.streaming.versioned import VersionedTable
+from bizlens.streaming.versioned import PartedTable
 
 REVENUE_SQL = """
 SELECT country, CAST(invoice_date AS DATE) AS invoice_day, sum(quantity * unit_price) AS net_revenue,
@@ -49,17 +50,55 @@ def test_loan_upsert_equals_batch_and_reruns_change_nothing(spark, small_dir, tm
     assert_same_rows(again, duck(small_dir, LOAN_STATE_SQL))
 
 
+LOAN_ROWS = "loan_id string, monthly_reporting_period date, current_loan_delinquency_status double, current_upb double, zero_balance_code string"
+
+
 def test_restated_loan_rows_and_two_dates_in_a_month_reach_the_loan(spark, tmp_path):
     from datetime import date
 
-    schema = "loan_id string, monthly_reporting_period date, current_loan_delinquency_status double, current_upb double, zero_balance_code string"
-    state = VersionedTable(spark, str(tmp_path / "state"), jobs.LOAN_MONTHS)
     first = [("a", date(2020, 1, 1), 0.0, 90.0, None), ("a", date(2020, 1, 31), 0.0, 80.0, None)]
     restated = [("a", date(2020, 1, 1), 2.0, 90.0, None)]
     for rows in (first, restated, restated):
-        jobs.merge_loan_history(state, spark.createDataFrame(rows, schema))
-    assert sorted((r.period.day, r.status) for r in state.latest().collect()) == [(1, 2.0), (31, 0.0)]
-    assert state.committed() == [1, 2]
+        state = PartedTable(spark, str(tmp_path / "state"), jobs.LOAN_MONTHS)
+        jobs.merge_loan_history(state, spark.createDataFrame(rows, LOAN_ROWS))
+    assert sorted((r.period.day, r.status) for r in state.read().collect()) == [(1, 2.0), (31, 0.0)]
+    assert state.parts["2020-01"][0] == 2
+
+
+def test_a_stopped_merge_goes_on_at_the_first_month_not_merged(spark, tmp_path, monkeypatch):
+    from datetime import date
+
+    history = spark.createDataFrame([(i, date(2020, m, 1), 0.0, 90.0 - m, None) for m in range(1, 7) for i in "ab"], LOAN_ROWS)
+    merged, commit = [], PartedTable.commit
+
+    def stop_in_april(self, part, df, digest):
+        if part == "2020-04" and part not in merged:
+            merged.append(part)
+            raise RuntimeError("executor lost")
+        merged.append(part)
+        commit(self, part, df, digest)
+
+    monkeypatch.setattr(PartedTable, "commit", stop_in_april)
+    with pytest.raises(RuntimeError):
+        jobs.merge_loan_history(PartedTable(spark, str(tmp_path / "state"), jobs.LOAN_MONTHS), history)
+    state = PartedTable(spark, str(tmp_path / "state"), jobs.LOAN_MONTHS)
+    assert sorted(state.parts) == ["2020-01", "2020-02", "2020-03"]
+    merged.remove("2020-01")
+    jobs.merge_loan_history(state, history)
+    assert merged == ["2020-02", "2020-03", "2020-04", "2020-04", "2020-05", "2020-06"]
+    assert state.read().count() == 12
+
+
+def test_invoice_lines_count_however_late_and_update_the_result(spark, tmp_path):
+    from datetime import datetime
+
+    schema = "invoice_no string, stock_code string, description string, quantity int, invoice_date timestamp_ntz, unit_price double, customer_id string, country string"
+    new = ("2", "s", "cup", 1, datetime(2020, 6, 1, 9), 2.0, None, "France")
+    late = ("1", "s", "cup", 3, datetime(2020, 1, 1, 8), 2.0, None, "France")
+    for rows in ([new], [late], [late, new]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "invoice_lines.parquet"))
+        got = jobs.retail_revenue_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted((r.invoice_day.month, r.net_revenue, r.n_lines) for r in got) == [(1, 6.0, 1), (6, 2.0, 1)]
 
 
 def test_experiment_rows_count_however_late_and_repeats_once(spark, tmp_path):
