@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from bizlens.operators.ordering import running_totals
 
 
+def _join_groups(left: DataFrame, right: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Attach one row per group; groups with a null in their key are groups like any other."""
+    if not group_cols:
+        return left.crossJoin(right)
+    keys = {c: f"_key{i}" for i, c in enumerate(group_cols)}
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]
+    return left.join(right.withColumnsRenamed(keys), same).drop(*keys.values())
+
+
 def value_ranks(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
     """Distinct (group, value) rows with rank interval ``[lo, hi]`` and the group size ``n``."""
     counts = df.select(*group_cols, value).where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -23,7 +32,7 @@ def value_ranks(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
     bounds = ranked.groupBy(*group_cols).agg(
         F.min(F.col("_cum") - F.col("_cnt")).alias("_off"), F.max("_cum").alias("_end")
     )
-    joined = ranked.join(bounds, group_cols) if group_cols else ranked.crossJoin(bounds)
+    joined = _join_groups(ranked, bounds, group_cols)
     return joined.select(
         *group_cols, value,
         (F.col("_cum") - F.col("_cnt") - F.col("_off") + 1).alias("lo"),
@@ -58,12 +67,12 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: dic
     per_q = per_q.withColumn("v_hi", F.when(F.col("_m") > 1, F.col("v_hi_raw")).otherwise(F.col("v_lo")))
     per_q = per_q.withColumn("qv", F.col("v_lo") + (F.col("pos") - F.col("k_lo")) * (F.col("v_hi") - F.col("v_lo")))
     wide = per_q.groupBy(*group_cols).pivot("q", list(probs)).agg(F.first("qv"))
-    return wide.join(sizes, group_cols) if group_cols else wide.crossJoin(sizes)
+    return _join_groups(wide, sizes, group_cols)
 
 
 def group_positions(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "pos") -> DataFrame:
     """1-based row position within each group under a total order, spread over many tasks."""
     ranked = running_totals(df, [*group_cols, *order_cols], {"_cum": None})
     start = ranked.groupBy(*group_cols).agg(F.min("_cum").alias("_start"))
-    joined = ranked.join(start, group_cols) if group_cols else ranked.crossJoin(start)
+    joined = _join_groups(ranked, start, group_cols)
     return joined.withColumn(out, F.col("_cum") - F.col("_start") + 1).drop("_cum", "_start")

@@ -45,3 +45,11 @@ def test_quantiles_within_rank_error(spark, mid_dir):
         assert row.n_invoices == n
         assert (v <= row.value).mean() >= p - 0.01
         assert (v < row.value).mean() <= p + 0.01
+
+
+def test_a_group_without_a_name_has_quantiles_and_positions(spark):
+    from bizlens.operators.quantiles import exact_quantiles, group_positions
+
+    rows = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    assert {(r.g, r.mid, r.n) for r in exact_quantiles(rows, ["g"], "v", {"mid": 0.5}).collect()} == {(None, 2.0, 2), ("a", 5.0, 1)}
+    assert {(r.g, r.v, r.pos) for r in group_positions(rows, ["g"], ["v"]).collect()} == {(None, 1.0, 1), (None, 3.0, 2), ("a", 5.0, 1)}
