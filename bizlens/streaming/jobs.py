@@ -22,10 +22,14 @@ from bizlens.sources.tables import SCHEMAS, table_path
 from bizlens.streaming.versioned import PartedTable, VersionedTable
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` in arrival order (a folder, or a single local file)."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """Stream the files of table ``name`` in arrival order (a folder, or a single local file).
+
+    Files are taken together up to ``batch_bytes``, since each batch has costs that do not
+    depend on its rows, such as merging it into the tables kept.
+    """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     local = path[5:] if path.startswith("file:") else path
     if os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
@@ -36,7 +40,8 @@ def new_rows(batch: DataFrame, batch_id: int, done: list[int], event: str, path:
     """Rows of a batch that no earlier batch held, each once, however late they arrive.
 
     Counted rows are kept by the month of ``event``, so a batch is compared only with the
-    months it touches.
+    months it touches. They are dealt by month before they are written, in parts of even
+    size, so that a month is a few files and not one from every task.
     """
     month, columns = F.trunc(event, "month"), list(batch.columns)
     counted = batch.sparkSession.read.schema(StructType(list(batch.schema)).add("batch", "long").add("month", "date"))
@@ -45,7 +50,7 @@ def new_rows(batch: DataFrame, batch_id: int, done: list[int], event: str, path:
         months = [r["month"] for r in batch.select(month.alias("month")).distinct().collect()]  # bounded by the calendar
         touched = F.col("month").isin([m for m in months if m]) | F.col("month").isNull()
         new = new.subtract(counted.parquet(path).where((F.col("batch") < batch_id) & touched).select(columns))
-    new.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(f"{path}/batch={batch_id}")
+    new.withColumn("month", month).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(f"{path}/batch={batch_id}")
     return counted.parquet(path).where(F.col("batch") == batch_id).select(columns)
 
 

@@ -3,7 +3,7 @@ from conftest import assert_same_rows, duck
 
 from bizlens.plans import experiments, outbreak
 from bizlens.streaming import jobs
-from bizlens.streaming.versioned import PartedTable
+from bizlens.streaming.versioned import PartedTable, VersionedTable
 
 REVENUE_SQL = """
 SELECT country, CAST(invoice_date AS DATE) AS invoice_day, sum(quantity * unit_price) AS net_revenue,
@@ -111,3 +111,13 @@ def test_experiment_rows_count_however_late_and_repeats_once(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "experiment_log.parquet"))
     got = jobs.ab_conversion_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert sorted((r.day.month, r["count"], r.conversion) for r in got) == [(1, 1, 1), (6, 1, 0)]
+
+
+def test_files_that_wait_together_are_merged_together(spark, mid_dir, tmp_path):
+    lines = spark.read.parquet(f"{mid_dir}/invoice_lines.parquet")
+    lines.repartition(12).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    got = jobs.retail_revenue_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(got, duck(mid_dir, REVENUE_SQL))
+    assert VersionedTable(spark, str(tmp_path / "out/daily"), jobs.REVENUE_OUT).committed() == [0]
+    months = list((tmp_path / "out/counted/batch=0").glob("month=*"))
+    assert len(months) > 12 and all(len(list(m.glob("*.parquet"))) == 1 for m in months)
