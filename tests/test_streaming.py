@@ -121,3 +121,11 @@ def test_files_that_wait_together_are_merged_together(spark, mid_dir, tmp_path):
     assert VersionedTable(spark, str(tmp_path / "out/daily"), jobs.REVENUE_OUT).committed() == [0]
     months = list((tmp_path / "out/counted/batch=0").glob("month=*"))
     assert len(months) > 12 and all(len(list(m.glob("*.parquet"))) == 1 for m in months)
+
+
+def test_experiment_files_that_wait_together_are_merged_together(spark, mid_dir, tmp_path):
+    log = spark.read.parquet(f"{mid_dir}/experiment_log.parquet")
+    log.repartition(12).write.parquet(str(tmp_path / "experiment_log.parquet"))
+    got = jobs.ab_conversion_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(got, duck(mid_dir, experiments.DAILY_CONVERSION_SQL))
+    assert VersionedTable(spark, str(tmp_path / "out/daily"), jobs.AB_STATE).committed() == [0]
