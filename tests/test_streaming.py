@@ -129,3 +129,11 @@ def test_experiment_files_that_wait_together_are_merged_together(spark, mid_dir,
     got = jobs.ab_conversion_stream(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_rows(got, duck(mid_dir, experiments.DAILY_CONVERSION_SQL))
     assert VersionedTable(spark, str(tmp_path / "out/daily"), jobs.AB_STATE).committed() == [0]
+
+
+def test_outbreak_files_that_wait_together_are_merged_together(spark, mid_dir, tmp_path):
+    counts = spark.read.parquet(f"{mid_dir}/outbreak_counts.parquet")
+    counts.repartition(12).write.parquet(str(tmp_path / "outbreak_counts.parquet"))
+    got = jobs.outbreak_latest_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(got, duck(mid_dir, outbreak.LATEST_SQL))
+    assert VersionedTable(spark, str(tmp_path / "out/latest"), jobs.OUTBREAK_STATE).committed() == [0]
