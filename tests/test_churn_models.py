@@ -94,3 +94,13 @@ def test_lime_surrogates(spark, mid_dir, model_path):
     assert got.customer_id.nunique() == 5
     assert (got.groupby("customer_id").size() == len(churn_models.ATTRIBUTES)).all()
     assert got.prediction.between(0, 1).all()
+
+
+def test_model_families_share_the_feature_steps_of_a_fold(spark, small_dir, monkeypatch):
+    learned, fit = [], churn_models.ChurnRecipe._fit
+    monkeypatch.setattr(churn_models.ChurnRecipe, "_fit", lambda self, rows: learned.append(1) or fit(self, rows))
+    scores = churn_models.out_of_fold(spark, small_dir, ["logistic", "decision_tree"]).toPandas()
+    assert len(learned) == 5
+    wanted = churn_models.fold_frame(churn_models.load_subscribers(spark, small_dir)).toPandas().set_index("customer_id").fold
+    for _, rows in scores.groupby("family"):
+        assert rows.set_index("customer_id").fold.sort_index().equals(wanted.sort_index())
