@@ -104,3 +104,20 @@ def test_model_families_share_the_feature_steps_of_a_fold(spark, small_dir, monk
     wanted = churn_models.fold_frame(churn_models.load_subscribers(spark, small_dir)).toPandas().set_index("customer_id").fold
     for _, rows in scores.groupby("family"):
         assert rows.set_index("customer_id").fold.sort_index().equals(wanted.sort_index())
+
+
+def test_stacking_fits_read_small_tables_in_one_part(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    label = rng.integers(0, 2, 200)
+    rows = [(f, i % 5 + 1, f"c{i}", float(y), float((y + rng.uniform(0, 2)) / 3)) for i, y in enumerate(label) for f in churn_models.FAMILIES]
+    oof = spark.createDataFrame(rows, "family string, fold int, customer_id string, label double, p double")
+    parts, fit = [], churn_models.LogisticRegression.fit
+
+    def counted(self, data):
+        parts.append(data.rdd.getNumPartitions())
+        return fit(self, data)
+
+    monkeypatch.setattr(churn_models.LogisticRegression, "fit", counted)
+    got = churn_models.churn_stacked_ensemble(spark, "", oof=oof).toPandas()
+    assert parts == [1] * 5
+    assert len(got) == 200 and got.stacked.between(0, 1).all()
