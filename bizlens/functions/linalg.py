@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 
@@ -37,31 +35,3 @@ def min_variance_long_only(cov: np.ndarray, mu: np.ndarray, target: float, max_i
         break
     s = w.sum()
     return w / s if s > 0 else w
-
-
-def long_only_frontier(symbols, mus, variances, covs, n_targets: int):
-    """Frontier rows (target, symbol, weight, return, sd, sharpe) over a grid of targets."""
-    n = len(symbols)
-    if n == 0:
-        return []
-    pos = {s: i for i, s in enumerate(symbols)}
-    cov = np.zeros((n, n))
-    for s in symbols:
-        cov[pos[s], pos[s]] = variances[s]
-    for (a, b), c in covs.items():
-        if a in pos and b in pos and c is not None:
-            cov[pos[a], pos[b]] = c
-    cov = (cov + cov.T) / 2
-    cov += np.eye(n) * 1e-12 * max(1.0, float(np.trace(cov)))
-    mu = np.array([mus[s] for s in symbols])
-    lo, hi = float(mu.min()), float(mu.max())
-    targets = [lo + (hi - lo) * t / max(1, n_targets - 1) for t in range(n_targets)] if hi > lo else [lo]
-    rows = []
-    for t in targets:
-        w = min_variance_long_only(cov, mu, t)
-        ret = float(mu @ w)
-        sd = math.sqrt(max(float(w @ cov @ w), 0.0))
-        sharpe = ret / sd if sd > 0 else None
-        for s in symbols:
-            rows.append((float(t), s, float(w[pos[s]]), ret, sd, sharpe))
-    return rows

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.linalg import long_only_frontier
+from bizlens.operators.frontier import long_only_frontier
 from bizlens.operators.gram import pairwise_products
+from bizlens.session import run_path, store
 from bizlens.sources import distinct_rows, read_table
 
 
@@ -231,22 +232,17 @@ def pair_portfolio_risk(spark: SparkSession, data_dir: str, weights=(0.25, 0.5,
 def efficient_frontier(spark: SparkSession, data_dir: str, n_targets: int = 20) -> DataFrame:
     """Least-variance long-only portfolio for a grid of target yearly returns.
 
-    Spark computes the mean vector and the covariance matrix of yearly
-    returns (sizes bounded by the number of symbols); the small quadratic
-    programme per target is solved on the driver by an active-set method.
-    Output: one row per (target_return, symbol) with its weight, plus the
-    portfolio's return, sd and Sharpe ratio repeated.
+    The covariances of all pairs stay in Spark; the driver solves small quadratic
+    programmes for the symbols that matter. Output: one row per (target_return, symbol)
+    with its weight, plus the portfolio's return, sd and Sharpe ratio repeated.
     """
     yearly = yearly_returns(spark, data_dir).cache()
-    mus = {r["symbol"]: r["mu"] for r in yearly.groupBy("symbol").agg(F.avg("period_return").alias("mu")).collect()}
-    m = pair_moments(yearly, "symbol", "year", "period_return")
-    var = {r["symbol"]: r["v"] for r in yearly.groupBy("symbol").agg(F.var_samp("period_return").alias("v")).collect()}
+    single = yearly.groupBy("symbol").agg(F.avg("period_return").alias("mu"), F.var_samp("period_return").alias("var")).dropna()
+    single = store(single, run_path(spark, "symbol_risks"))
     n = F.col("n_common")
-    covs = m.select("symbol_i", "symbol_j", F.when(n >= 2, (F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1)).alias("c")).collect()
-    symbols = sorted(s for s in mus if mus[s] is not None and var.get(s) is not None)
-    rows = long_only_frontier(symbols, mus, var, {(r[0], r[1]): r[2] for r in covs}, n_targets)
-    schema = "target_return double, symbol string, weight double, exp_return double, sd double, sharpe double"
-    return spark.createDataFrame(rows, schema)
+    pairs = pair_moments(yearly, "symbol", "year", "period_return").where(n >= 2)
+    cov = pairs.select("symbol_i", "symbol_j", ((F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1)).alias("c"))
+    return long_only_frontier(single, store(cov, run_path(spark, "symbol_covariances")), n_targets)
 
 
 STOCK_RETURNS_SQL = """

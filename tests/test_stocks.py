@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from conftest import assert_same_rows, duck
 
+from bizlens.operators.frontier import long_only_frontier
 from bizlens.plans import stocks
 
 
@@ -34,6 +35,20 @@ def test_frontier_weights_are_long_only_and_sum_to_one(spark, mid_dir):
     assert np.allclose(per.index, per.values, atol=1e-6)
 
 
+def test_frontier_found_in_parts_is_as_calm_as_solved_whole(spark):
+    rng = np.random.default_rng(3)
+    n = 60
+    returns = rng.normal(size=(400, 4)) @ rng.normal(0, 0.1, (4, n)) + rng.normal(0, rng.uniform(0.05, 0.3, n), (400, n))
+    mu, cov = rng.normal(0.08, 0.05, n), np.cov(returns.T)
+    single = spark.createDataFrame([(f"s{i:02d}", float(mu[i]), float(cov[i, i])) for i in range(n)], "symbol string, mu double, var double")
+    pairs = [(f"s{i:02d}", f"s{j:02d}", float(cov[i, j])) for i in range(n) for j in range(n) if i != j]
+    pairs = spark.createDataFrame(pairs, "symbol_i string, symbol_j string, c double")
+    whole, parts = (long_only_frontier(single, pairs, 6, at_once).toPandas().groupby("target_return") for at_once in (n, 8))
+    assert np.allclose(parts.weight.sum(), 1) and (parts.size() == n).all()
+    assert np.allclose(parts.exp_return.first(), parts.sd.first().index)
+    assert np.allclose(parts.sd.first(), whole.sd.first(), rtol=1e-5)
+
+
 def test_rolling_regression_equals_numpy(spark):
     rng = np.random.default_rng(6)
     n = 160
